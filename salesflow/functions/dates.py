@@ -28,8 +28,8 @@ def parse_text_date(c) -> Column:
     """
     c = _col(c)
     return (
-        F.when(c.rlike(r"^\d{8}$"), F.try_to_date(c, F.lit("yyyyMMdd")))
-        .when(c.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(c, F.lit("yyyy-MM-dd")))
+        F.when(c.rlike(r"^\d{8}$"), F.try_to_date(c, "yyyyMMdd"))
+        .when(c.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(c, "yyyy-MM-dd"))
         .otherwise(F.lit(None).cast("date"))
     )
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesflow.operators import summaries
+from salesflow.operators.checks import check_report_contract as check_contract
 from salesflow.operators.enrich import BASIC, FLAGSHIP, ISO, LINEAGE, ReportVersion, enrich_sales, match_sales
 from salesflow.sources.tables import checked_broadcast, load_dimensions, read_table
 
@@ -320,3 +321,45 @@ SELECT file_path, any_value(stamp_date) AS stamp_date, count(*) AS rows,
        min(Sale_Date) AS min_sale_date
 FROM f GROUP BY file_path
 """
+
+
+# A report row breaks the table definition when a NOT NULL column is NULL, text is too long, or an
+# integer leaves 32 bits; violations are listed in column order.
+CHECK_REPORT_CONTRACT_SQL = (
+    "WITH report AS (" + ENRICH_SALES_REPORT_SQL + """),
+checked AS (
+  SELECT Sale_Year, Sale_Date, Transaction_ID, Product_Category, Product_Subcategory, Product_ID, Manufacturer, Vendor, Customer_ID, List_Price, Quantity_Sold, Sales_Revenue, Cost_Price_per_Unit, Total_Cost_Price, Selling_Expenses, Total_Selling_Cost, Profit, Salesperson, Sales_Branch, Sales_Region, Sales_Channel, ISO_Code,
+  list_filter([
+    CASE WHEN Sale_Year IS NULL THEN 'Sale_Year:null' WHEN Sale_Year NOT BETWEEN -2147483648 AND 2147483647 THEN 'Sale_Year:range' END,
+    CASE WHEN Sale_Date IS NULL THEN 'Sale_Date:null' END,
+    CASE WHEN Transaction_ID IS NULL THEN 'Transaction_ID:null' WHEN length(Transaction_ID) > 20 THEN 'Transaction_ID:length' END,
+    CASE WHEN Product_Category IS NULL THEN 'Product_Category:null' WHEN length(Product_Category) > 50 THEN 'Product_Category:length' END,
+    CASE WHEN Product_Subcategory IS NULL THEN 'Product_Subcategory:null' WHEN length(Product_Subcategory) > 50 THEN 'Product_Subcategory:length' END,
+    CASE WHEN Product_ID IS NULL THEN 'Product_ID:null' WHEN length(Product_ID) > 50 THEN 'Product_ID:length' END,
+    CASE WHEN Manufacturer IS NULL THEN 'Manufacturer:null' WHEN length(Manufacturer) > 50 THEN 'Manufacturer:length' END,
+    CASE WHEN Vendor IS NULL THEN 'Vendor:null' WHEN length(Vendor) > 50 THEN 'Vendor:length' END,
+    CASE WHEN Customer_ID IS NULL THEN 'Customer_ID:null' WHEN length(Customer_ID) > 20 THEN 'Customer_ID:length' END,
+    CASE WHEN List_Price IS NULL THEN 'List_Price:null' WHEN List_Price NOT BETWEEN -2147483648 AND 2147483647 THEN 'List_Price:range' END,
+    CASE WHEN Quantity_Sold IS NULL THEN 'Quantity_Sold:null' WHEN Quantity_Sold NOT BETWEEN -2147483648 AND 2147483647 THEN 'Quantity_Sold:range' END,
+    CASE WHEN Sales_Revenue IS NULL THEN 'Sales_Revenue:null' WHEN Sales_Revenue NOT BETWEEN -2147483648 AND 2147483647 THEN 'Sales_Revenue:range' END,
+    CASE WHEN Cost_Price_per_Unit IS NULL THEN 'Cost_Price_per_Unit:null' WHEN Cost_Price_per_Unit NOT BETWEEN -2147483648 AND 2147483647 THEN 'Cost_Price_per_Unit:range' END,
+    CASE WHEN Total_Cost_Price IS NULL THEN 'Total_Cost_Price:null' WHEN Total_Cost_Price NOT BETWEEN -2147483648 AND 2147483647 THEN 'Total_Cost_Price:range' END,
+    CASE WHEN Selling_Expenses IS NULL THEN 'Selling_Expenses:null' WHEN Selling_Expenses NOT BETWEEN -2147483648 AND 2147483647 THEN 'Selling_Expenses:range' END,
+    CASE WHEN Total_Selling_Cost IS NULL THEN 'Total_Selling_Cost:null' WHEN Total_Selling_Cost NOT BETWEEN -2147483648 AND 2147483647 THEN 'Total_Selling_Cost:range' END,
+    CASE WHEN Profit IS NULL THEN 'Profit:null' WHEN Profit NOT BETWEEN -2147483648 AND 2147483647 THEN 'Profit:range' END,
+    CASE WHEN Salesperson IS NULL THEN 'Salesperson:null' WHEN length(Salesperson) > 50 THEN 'Salesperson:length' END,
+    CASE WHEN Sales_Branch IS NULL THEN 'Sales_Branch:null' WHEN length(Sales_Branch) > 50 THEN 'Sales_Branch:length' END,
+    CASE WHEN Sales_Region IS NULL THEN 'Sales_Region:null' WHEN length(Sales_Region) > 50 THEN 'Sales_Region:length' END,
+    CASE WHEN Sales_Channel IS NULL THEN 'Sales_Channel:null' WHEN length(Sales_Channel) > 50 THEN 'Sales_Channel:length' END,
+    CASE WHEN length(ISO_Code) > 10 THEN 'ISO_Code:length' END
+  ], lambda x: x IS NOT NULL) AS violations
+  FROM report
+)
+SELECT * FROM checked WHERE len(violations) > 0
+"""
+)
+
+
+def check_report_contract(spark: SparkSession, root: str) -> DataFrame:
+    """Report rows the report table would reject, each with its list of violations."""
+    return check_contract(report(spark, root, FLAGSHIP).drop("Processed_Time", "file_name"))
