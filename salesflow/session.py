@@ -55,3 +55,17 @@ def ensure_local_dir(path: str) -> str:
     p = local_path(path)
     os.makedirs(p, exist_ok=True)
     return p
+
+
+def embedded_database_url(spark: SparkSession, name: str = "db") -> str:
+    """A JDBC URL of a new embedded Derby database under the checkpoint root.
+
+    Embedded Derby lives inside one JVM, so it serves a local session only
+    (its tasks run in the driver's JVM); a cluster job passes the URL of a
+    real database server instead.
+    """
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("an embedded database serves local sessions only; pass a JDBC URL")
+    path = local_path(work_dir(spark, name))
+    os.makedirs(os.path.dirname(path), exist_ok=True)
+    return f"jdbc:derby:{path};create=true"
