@@ -86,8 +86,9 @@ def enrich_sales(
 ) -> DataFrame:
     """Build report rows from sales lines.
 
-    ``sales`` has the sales columns; for a lineage version it also has either
-    ``file_name`` (as a file stream's metadata gives it) or ``file_path``.
+    ``sales`` has the sales columns; for a lineage version it may also have
+    ``file_name`` (as a file stream's metadata gives it) or ``file_path``;
+    without either, the file name is NULL.
     ``processed_time`` defaults to the current timestamp, one value per query
     or micro-batch; pass a literal for repeatable output.
     """
@@ -137,7 +138,12 @@ def enrich_sales(
         values["ISO_Code"] = F.col("ISO_Code")
     if version.lineage:
         values["Processed_Time"] = processed_time if processed_time is not None else F.current_timestamp()
-        values["file_name"] = F.col("file_name") if "file_name" in sales.columns else file_name("file_path")
+        if "file_name" in sales.columns:
+            values["file_name"] = F.col("file_name")
+        elif "file_path" in sales.columns:
+            values["file_name"] = file_name("file_path")
+        else:
+            values["file_name"] = F.lit(None).cast("string")
     return df.select(*[v.alias(k) for k, v in values.items()])
 
 

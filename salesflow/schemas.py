@@ -145,3 +145,25 @@ CATEGORY_BOUNDS_SCHEMA = T.StructType(
         T.StructField("Selling_Expenses_Max", T.LongType()),
     ]
 )
+
+PRODUCT_SCHEMA = T.StructType(
+    [
+        T.StructField("Prod_Cat_ID", T.StringType()),
+        T.StructField("Product_ID", T.StringType()),
+        T.StructField("Manufacturer_ID", T.StringType()),
+        T.StructField("Vendor_ID", T.StringType()),
+    ]
+)
+
+EMPLOYEE_SCHEMA = T.StructType(
+    [
+        T.StructField("Employee_ID", T.LongType()),
+        T.StructField("Employee_NM", T.StringType()),
+        T.StructField("Branch_CD", T.StringType()),
+        T.StructField("sex", T.StringType()),
+        T.StructField("age", T.IntegerType()),
+    ]
+)
+
+# Channel codes a generated sale draws from: online, store, direct sale.
+CHANNEL_CODES = ["F01", "F02", "F03"]
