@@ -73,11 +73,28 @@ def duckdb_rows(root: str, sql: str):
         path = f"{root}/{t}.parquet"
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    types = [r[1] for r in con.execute(f"DESCRIBE {sql}").fetchall()]
     rel = con.execute(sql)
     cols = [d[0] for d in rel.description]
+    duckdb_rows.last_types = types
     return cols, rel.fetchall()
 
 
+# DuckDB column types and the Spark types that hold the same values.
+SPARK_TYPE_OF = {
+    "BIGINT": "bigint",
+    "INTEGER": "int",
+    "VARCHAR": "string",
+    "DATE": "date",
+    "TIMESTAMP": "timestamp",
+    "TIMESTAMP WITH TIME ZONE": "timestamp",
+    "DOUBLE": "double",
+    "BOOLEAN": "boolean",
+    "BLOB": "binary",
+    "VARCHAR[]": "array<string>",
+}
+
+
 def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
@@ -105,6 +122,9 @@ def assert_same_rows(df, sql: str, root: str, ignore: tuple[str, ...] = ()):
     """The DataFrame equals the DuckDB statement as a multiset, with the same column names."""
     cols, expected = duckdb_rows(root, sql)
     assert df.columns == cols, (df.columns, cols)
+    want_types = [SPARK_TYPE_OF.get(t, t) for t in duckdb_rows.last_types]
+    got_types = [f.dataType.simpleString() for f in df.schema.fields]
+    assert got_types == want_types, list(zip(cols, got_types, want_types))
     drop = {i for i, c in enumerate(cols) if c in ignore}
     got = normalise([tuple(r) for r in df.collect()], drop)
     want = normalise(expected, drop)

@@ -14,6 +14,7 @@ CASES = [
     ("export_us_airports_jdbc", exports.export_us_airports_jdbc, exports.US_AIRPORTS_JDBC_SQL),
     ("book_records", messages.book_records, messages.BOOK_RECORDS_SQL),
     ("stream_json_topic", messages.stream_json_topic, messages.STREAM_JSON_TOPIC_SQL),
+    ("create_table_once", exports.create_table_once, exports.US_AIRPORTS_SQL),
 ]
 
 
@@ -43,3 +44,17 @@ def test_published_json_parses_back_to_every_record(spark, request, folder):
     assert all(r["key"] is None for r in got)
     _, want = duckdb_rows(root, OBJECTS_SQL)
     assert sorted(canon(bytes(r["value"]).decode("utf-8")) for r in got) == sorted(canon(r[0]) for r in want)
+
+
+def test_create_once_ignore_mode_adds_nothing(spark, sf001):
+    from salesflow.session import embedded_database_url
+    from salesflow.sources.jdbc import scan_jdbc_table
+
+    url = embedded_database_url(spark)
+    extract = exports.us_airport_extract(spark, sf001)
+    assert exports.create_once(extract, url, "once_ignore", "ignore") is True
+    assert exports.create_once(extract, url, "once_ignore", "ignore") is False
+    assert scan_jdbc_table(spark, url, "once_ignore").count() == extract.count()
+    with pytest.raises(Exception):
+        exports.create_once(extract, url, "once_ignore", "errorifexists")
+    assert scan_jdbc_table(spark, url, "once_ignore").count() == extract.count()
