@@ -10,6 +10,7 @@ violations so they can be quarantined.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -53,38 +54,52 @@ REPORT_TABLE_RULES = {
 }
 
 
-def violations(df: DataFrame, rules: dict[str, ColumnRule] = REPORT_TABLE_RULES) -> F.Column:
-    """An array column listing ``COLUMN:null``, ``COLUMN:length`` or ``COLUMN:range`` in column order."""
-    items = []
+def _problems(df: DataFrame, rules: dict[str, ColumnRule]) -> list[tuple[F.Column, str]]:
+    """(condition, label) pairs, in column order: a column's NULL test first, then length or range."""
+    out = []
     for name in df.columns:
         rule = rules.get(name)
         if rule is None:
             continue
         c = F.col(name)
-        problem = None
         if not rule.nullable:
-            problem = F.when(c.isNull(), F.lit(f"{name}:null"))
+            out.append((c.isNull(), f"{name}:null"))
         if rule.max_length is not None and isinstance(df.schema[name].dataType, T.StringType):
-            length = F.when(F.length(c) > rule.max_length, F.lit(f"{name}:length"))
-            problem = length if problem is None else F.coalesce(problem, length)
+            out.append((F.length(c) > rule.max_length, f"{name}:length"))
         if rule.int32:
-            rng = F.when(~c.between(INT32_MIN, INT32_MAX), F.lit(f"{name}:range"))
-            problem = rng if problem is None else F.coalesce(problem, rng)
-        if problem is not None:
-            items.append(problem)
+            out.append((~c.between(INT32_MIN, INT32_MAX), f"{name}:range"))
+    return out
+
+
+def any_violation(df: DataFrame, rules: dict[str, ColumnRule] = REPORT_TABLE_RULES) -> F.Column:
+    """True when a row breaks at least one rule: a cheap test to run before listing violations."""
+    conds = [F.coalesce(cond, F.lit(False)) for cond, _ in _problems(df, rules)]
+    return reduce(lambda a, b: a | b, conds, F.lit(False))
+
+
+def violations(df: DataFrame, rules: dict[str, ColumnRule] = REPORT_TABLE_RULES) -> F.Column:
+    """An array column listing ``COLUMN:null``, ``COLUMN:length`` or ``COLUMN:range`` in column order.
+
+    A NULL value is reported as ``null`` only, never also as a length or range problem.
+    """
+    items = [F.when(cond, F.lit(label)) for cond, label in _problems(df, rules)]
     return F.array_compact(F.array(*items)) if items else F.array().cast("array<string>")
 
 
 def check_report_contract(report: DataFrame, rules: dict[str, ColumnRule] = REPORT_TABLE_RULES) -> DataFrame:
-    """Rows that break at least one rule, with their ``violations``; clean rows are absent."""
+    """Rows that break at least one rule, with their ``violations``; clean rows are absent.
+
+    Rows are first filtered with one boolean test, so the list of violations
+    is built only for the (usually few) rows that have any.
+    """
     cols = [c for c in report.columns if c in rules]
-    checked = report.select(*cols).withColumn("violations", violations(report.select(*cols), rules))
-    return checked.where(F.size("violations") > 0)
+    checked = report.select(*cols)
+    return checked.where(any_violation(checked, rules)).withColumn("violations", violations(checked, rules))
 
 
 def split_by_contract(report: DataFrame, rules: dict[str, ColumnRule] = REPORT_TABLE_RULES):
-    """(clean rows, rejected rows with violations) from one pass over the report."""
-    tagged = report.withColumn("violations", violations(report, rules))
-    clean = tagged.where(F.size("violations") == 0).drop("violations")
-    rejected = tagged.where(F.size("violations") > 0)
+    """(clean rows, rejected rows with violations) from the report."""
+    bad = any_violation(report, rules)
+    clean = report.where(~bad)
+    rejected = report.where(bad).withColumn("violations", violations(report, rules))
     return clean, rejected

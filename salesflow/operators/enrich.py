@@ -63,12 +63,15 @@ def match_sales(sales: DataFrame, dims: Dimensions) -> DataFrame:
 
 
 def lookup_name(df: DataFrame, dims: Dimensions, key: Column, name: str) -> DataFrame:
-    """Left-join the code table on ``key`` and add its name as column ``name`` (NULL when absent)."""
-    k = f"__code_{name}"
-    codes = dims.codes.select(F.col("Code").alias(k), F.col("CDNM").alias(name))
-    if dims.broadcast.get("codes"):
-        codes = F.broadcast(codes)
-    return df.join(codes, key == F.col(k), "left").drop(k)
+    """Left-join the code table on ``key`` and add its name as column ``name`` (NULL when absent).
+
+    Every lookup joins the same code table under its own alias, so the plan
+    broadcasts the code table once and reuses that exchange for each lookup.
+    """
+    alias = f"__codes_{name}"
+    codes = dims.side("codes").alias(alias)
+    joined = df.join(codes, key == F.col(f"{alias}.Code"), "left")
+    return joined.select(*[F.col(f"`{c}`") for c in df.columns], F.col(f"{alias}.CDNM").alias(name))
 
 
 def lookup_iso(df: DataFrame, dims: Dimensions, branch: Column) -> DataFrame:

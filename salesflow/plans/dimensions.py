@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from salesflow.functions.codes import parent_code, product_code
 from salesflow.operators.enrich import lookup_iso, lookup_name
-from salesflow.sources.tables import load_dimensions, read_table
+from salesflow.sources.tables import read_table, shared_dimensions
 
 
 def product_dimension_names(spark: SparkSession, root: str) -> DataFrame:
     """Every product with its category, subcategory, manufacturer and vendor names (NULL when unknown)."""
-    dims = load_dimensions(spark, root)
+    dims = shared_dimensions(spark, root)
     df = read_table(spark, root, "products").select("Product_ID", "Prod_Cat_ID", "Manufacturer_ID", "Vendor_ID")
     df = lookup_name(df, dims, parent_code("Prod_Cat_ID"), "Product_Category")
     df = lookup_name(df, dims, F.col("Prod_Cat_ID"), "Product_Subcategory")
@@ -23,7 +23,7 @@ def product_dimension_names(spark: SparkSession, root: str) -> DataFrame:
 
 def employee_dimension_names(spark: SparkSession, root: str) -> DataFrame:
     """Every employee with branch name, region name and the region's ISO code (one row per ISO match)."""
-    dims = load_dimensions(spark, root)
+    dims = shared_dimensions(spark, root)
     df = read_table(spark, root, "employees").select(
         F.col("Employee_ID").cast("bigint").alias("Employee_ID"), "Employee_NM", "Branch_CD"
     )

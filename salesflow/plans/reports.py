@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from salesflow.operators import summaries
 from salesflow.operators.checks import check_report_contract as check_contract
 from salesflow.operators.enrich import BASIC, FLAGSHIP, ISO, LINEAGE, ReportVersion, enrich_sales, match_sales
-from salesflow.sources.tables import checked_broadcast, load_dimensions, read_table
+from salesflow.sources.tables import checked_broadcast, read_table, shared_dimensions
 
 log = logging.getLogger(__name__)
 
@@ -26,7 +26,7 @@ def sale_records(spark: SparkSession, root: str) -> DataFrame:
 
 def report(spark: SparkSession, root: str, version: ReportVersion = FLAGSHIP, processed_time=None) -> DataFrame:
     """Report rows of one version over all sales lines of a data folder."""
-    dims = load_dimensions(spark, root)
+    dims = shared_dimensions(spark, root)
     return enrich_sales(sale_records(spark, root), dims, version, processed_time)
 
 
@@ -93,14 +93,14 @@ def loss_making_sales(spark: SparkSession, root: str) -> DataFrame:
 
 def distinct_source_files(spark: SparkSession, root: str) -> DataFrame:
     """Distinct file names behind the sales lines that survive the product and employee joins."""
-    dims = load_dimensions(spark, root)
+    dims = shared_dimensions(spark, root)
     matched = match_sales(sale_records(spark, root).select("Product_ID", "Employee_ID", "file_path"), dims)
     return summaries.distinct_source_files(matched)
 
 
 def unmatched_sales(spark: SparkSession, root: str) -> DataFrame:
     """Sales lines the report drops, with the reason: unknown product, unknown employee, or both."""
-    dims = load_dimensions(spark, root)
+    dims = shared_dimensions(spark, root)
     product_keys = checked_broadcast(dims.products.select("Product_ID"))
     employee_keys = checked_broadcast(dims.employees.select("Employee_ID"))
     return summaries.unmatched_sales(sale_records(spark, root), product_keys, employee_keys)

@@ -167,3 +167,33 @@ EMPLOYEE_SCHEMA = T.StructType(
 
 # Channel codes a generated sale draws from: online, store, direct sale.
 CHANNEL_CODES = ["F01", "F02", "F03"]
+
+# Declared schemas of the tables a data folder holds, so scans need no schema inference.
+TABLE_SCHEMAS = {
+    "codes": "Code string, Category string, CDLV1 string, CDLV2 string, CDNM string",
+    "products": "Prod_Cat_ID string, Product_ID string, Manufacturer_ID string, Vendor_ID string",
+    "employees": "Employee_ID bigint, Employee_NM string, Branch_CD string, sex string, age int",
+    "iso_subdivisions": (
+        "subdivision_category string, iso_code string, subdivision_name string, local_variant string, "
+        "language_code string, code string"
+    ),
+    "sale_records": (
+        "Sale_Date date, Transaction_ID string, Product_ID string, Customer_ID string, Quantity_Sold bigint, "
+        "Sales_Revenue bigint, Cost_Price_per_Unit bigint, Selling_Expenses bigint, Employee_ID bigint, "
+        "Channel_CD string, file_path string"
+    ),
+    "sale_archive": (
+        "Sale_Date string, Transaction_ID string, Product_ID string, Customer_ID string, Quantity_Sold int, "
+        "Sales_Revenue int, Cost_Price_per_Unit int, Selling_Expenses int, Employee_ID int, Channel_CD string"
+    ),
+    "landed_files": "path string, modified timestamp, size_bytes bigint",
+    "file_ledger": "path string, modified timestamp, run_id bigint",
+    "airport_lines": "line_id bigint, line string",
+    "airport_messages": (
+        "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int"
+    ),
+    "book_responses": (
+        "response_id bigint, keyword string, page int, fetched_at timestamp, "
+        "documents array<struct<title:string,authors:array<string>,publisher:string,isbn:string,price:int,datetime:string>>"
+    ),
+}

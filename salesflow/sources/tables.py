@@ -9,13 +9,17 @@ else, so a cache or a broadcast carries only what is needed.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesflow.schemas import TABLE_SCHEMAS
+
 # A dimension is broadcast to the executors only when it has at most this many
-# rows; a larger one is joined by shuffle instead.
+# rows and about this many bytes of values; a larger one is joined by shuffle.
 MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
 def table_path(root: str, name: str) -> str:
@@ -23,8 +27,14 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Scan one named Parquet table of a data folder (any Hadoop URI)."""
-    return spark.read.parquet(table_path(root, name))
+    """Scan one named Parquet table of a data folder (any Hadoop URI).
+
+    Known tables are read with their declared schema, which spares the scan
+    a schema-inference pass over file footers.
+    """
+    schema = TABLE_SCHEMAS.get(name)
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(table_path(root, name))
 
 
 def has_at_most(df: DataFrame, n: int) -> bool:
@@ -32,9 +42,35 @@ def has_at_most(df: DataFrame, n: int) -> bool:
     return df.limit(n + 1).count() <= n
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only if its row count is proven to be within ``max_rows``."""
-    return F.broadcast(df) if has_at_most(df, max_rows) else df
+def _value_bytes(df: DataFrame) -> F.Column:
+    """Bytes of one row's values as text, plus eight per column: an upper-bound style size estimate."""
+    widths = [F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)) for c in df.columns]
+    return sum(widths, F.lit(8 * len(df.columns)))
+
+
+def fit_for_broadcast(
+    tables: dict[str, DataFrame], max_rows: int = MAX_BROADCAST_ROWS, max_bytes: int = MAX_BROADCAST_BYTES
+) -> dict[str, bool]:
+    """Which tables are proven small: at most ``max_rows`` rows and ``max_bytes`` of values.
+
+    All tables are measured in one job, and no table is read past
+    ``max_rows + 1`` rows.
+    """
+    parts = [
+        df.limit(max_rows + 1).agg(
+            F.lit(name).alias("name"),
+            F.count(F.lit(1)).alias("n"),
+            F.coalesce(F.sum(_value_bytes(df)), F.lit(0)).cast("bigint").alias("bytes"),
+        )
+        for name, df in tables.items()
+    ]
+    rows = reduce(DataFrame.unionByName, parts).collect()
+    return {r["name"]: r["n"] <= max_rows and r["bytes"] <= max_bytes for r in rows}
+
+
+def checked_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast only if its rows and bytes are proven within the limits."""
+    return F.broadcast(df) if fit_for_broadcast({"t": df}, max_rows, max_bytes)["t"] else df
 
 
 @dataclass
@@ -88,7 +124,7 @@ def project_dimensions(
     dims = {"products": prod, "employees": emp, "codes": cod, "iso": iso_p}
     if cache:
         dims = {k: v.cache() for k, v in dims.items()}
-    flags = {k: has_at_most(v, max_broadcast_rows) for k, v in dims.items()}
+    flags = fit_for_broadcast(dims, max_broadcast_rows)
     return Dimensions(broadcast=flags, **dims)
 
 
@@ -112,3 +148,29 @@ def load_dimensions(
         cache=cache,
         max_broadcast_rows=max_broadcast_rows,
     )
+
+
+# Dimensions already read, checked and cached, per Spark application and data folder.
+_SHARED: dict[tuple[str, str], Dimensions] = {}
+
+
+def shared_dimensions(spark: SparkSession, root: str) -> Dimensions:
+    """The dimensions of a data folder, read, size-checked and cached once per Spark application.
+
+    Jobs run one after another in one application reuse them instead of
+    reading and measuring the same small tables again.  Call
+    :func:`refresh_dimensions` after the dimension tables change.
+    """
+    key = (spark.sparkContext.applicationId, root)
+    dims = _SHARED.get(key)
+    if dims is None:
+        dims = load_dimensions(spark, root, cache=True)
+        _SHARED[key] = dims
+    return dims
+
+
+def refresh_dimensions(spark: SparkSession, root: str | None = None) -> None:
+    """Forget (and uncache) the shared dimensions of one data folder, or of all folders."""
+    app = spark.sparkContext.applicationId
+    for key in [k for k in _SHARED if k[0] == app and (root is None or k[1] == root)]:
+        _SHARED.pop(key).unpersist()
