@@ -108,3 +108,17 @@ SELECT p.Prod_Cat_ID,
 FROM sale_archive a JOIN (SELECT DISTINCT Product_ID, Prod_Cat_ID FROM products) p ON a.Product_ID = p.Product_ID
 GROUP BY p.Prod_Cat_ID
 """
+
+
+def archive_date_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Original sales rows whose date cannot be read, as stored, for inspection and repair."""
+    archive = read_table(spark, root, "sale_archive")
+    return archive.where(parse_text_date("Sale_Date").isNull())
+
+
+ARCHIVE_DATE_QUARANTINE_SQL = r"""
+SELECT * FROM sale_archive
+WHERE NOT coalesce(
+  (regexp_full_match(Sale_Date, '\d{8}') AND try_strptime(Sale_Date, '%Y%m%d') IS NOT NULL)
+  OR (regexp_full_match(Sale_Date, '\d{4}-\d{2}-\d{2}') AND try_strptime(Sale_Date, '%Y-%m-%d') IS NOT NULL), false)
+"""
