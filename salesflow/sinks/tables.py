@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesflow.sinks.jdbc import write_jdbc_append
-from salesflow.sources.jdbc import scan_jdbc_query, scan_jdbc_table, table_exists
+from salesflow.sources.jdbc import quote_identifier, scan_jdbc_query, scan_jdbc_table, table_exists
 
 
 @dataclass
@@ -53,7 +53,7 @@ class TableRef:
         if self.is_jdbc:
             if not table_exists(spark, self.url, self.name, self.properties):
                 return None
-            q = f"SELECT MAX({column}) AS last_value FROM {self.name}"
+            q = f"SELECT MAX({quote_identifier(self.url, column)}) AS last_value FROM {self.name}"
             row = scan_jdbc_query(spark, self.url, q, self.properties).first()
             value = row[0] if row else None
         else:

@@ -30,6 +30,17 @@ def scan_jdbc_query(spark: SparkSession, url: str, sql: str, properties: dict |
     return _reader(spark, url, properties, options).option("query", sql).load()
 
 
+def quote_identifier(url: str, name: str) -> str:
+    """Quote a column name as the database expects (MySQL and MariaDB use backticks, others double quotes).
+
+    Spark creates tables with quoted column names, so mixed-case names must be
+    quoted in hand-written queries too.
+    """
+    if url.startswith(("jdbc:mysql:", "jdbc:mariadb:")):
+        return "`" + name.replace("`", "``") + "`"
+    return '"' + name.replace('"', '""') + '"'
+
+
 def table_exists(spark: SparkSession, url: str, table: str, properties: dict | None = None) -> bool:
     """True when the database can answer a zero-row query on the table."""
     try:
