@@ -31,7 +31,7 @@ from salesflow.schemas import ARCHIVE_SCHEMA, CHANNEL_CODES, EMPLOYEE_SCHEMA, PR
 from salesflow.session import work_dir
 from salesflow.sinks.files import read_csv, write_csv, write_daily_chunks
 from salesflow.sinks.jdbc import write_jdbc_append
-from salesflow.sources.tables import checked_broadcast, read_table
+from salesflow.sources.tables import fit_for_broadcast, read_table
 
 log = logging.getLogger(__name__)
 
@@ -83,8 +83,14 @@ def expand(
     multiplier: int = EXAMPLE_MULTIPLIER,
     seed: int = EXAMPLE_SEED,
     channels: list[str] = CHANNEL_CODES,
+    with_position: bool = False,
 ) -> DataFrame:
-    """Exactly days × draws_per_day × multiplier synthetic sales rows; the same seed gives the same rows."""
+    """Exactly days × draws_per_day × multiplier synthetic sales rows; the same seed gives the same rows.
+
+    With ``with_position`` each row also carries ``file_day`` (its date) and
+    ``day_position``, its dense 0-based position within the day, which the
+    per-day file writer uses instead of numbering rows itself.
+    """
     days = (end - start).days + 1
     if days <= 0:
         raise ValueError("the day range is empty")
@@ -107,7 +113,9 @@ def expand(
         "t",
         F.floor(uniform(seed, day_of(F.col("day_no")), F.col("slot"), "sample") * total).cast("bigint"),
     )
-    picked = pick_rows(ranges, slots, total).select("day_no", "slot", "Customer_ID", "Quantity_Sold")
+    # The drawn rows, and the product and employee indexes below, are small (bounded by the
+    # parameters and the dimensions); each is persisted so its size check and its join share one computation.
+    picked = pick_rows(ranges, slots, total).select("day_no", "slot", "Customer_ID", "Quantity_Sold").persist()
 
     # Products that have bounds, and employees, numbered 0..n-1 for uniform picks.
     eligible = (
@@ -115,10 +123,12 @@ def expand(
         .dropDuplicates(["Product_ID"])
         .join(bounds.select("Prod_Cat_ID").distinct(), "Prod_Cat_ID", "left_semi")
     )
-    product_index = dense_index(eligible)
-    n_products = eligible.count()
-    emp_index = dense_index(employees.select(F.col("Employee_ID").cast("bigint").alias("Employee_ID")).distinct())
-    n_employees = employees.select("Employee_ID").distinct().count()
+    staff = employees.select(F.col("Employee_ID").cast("bigint").alias("Employee_ID")).distinct()
+    small = fit_for_broadcast({"products": eligible, "employees": staff})
+    product_index = dense_index(eligible, small=small["products"]).persist()
+    n_products = product_index.count()
+    emp_index = dense_index(staff, small=small["employees"]).persist()
+    n_employees = emp_index.count()
     if n_products == 0 or n_employees == 0:
         raise ValueError("no product with bounds, or no employee, to draw from")
 
@@ -126,6 +136,7 @@ def expand(
         (F.col("id") / (draws_per_day * multiplier)).cast("bigint").alias("day_no"),
         ((F.col("id") / multiplier).cast("bigint") % draws_per_day).alias("slot"),
         (F.col("id") % multiplier).alias("copy"),
+        (F.col("id") % (draws_per_day * multiplier)).alias("day_position"),
     )
     day = day_of(F.col("day_no"))
     key = [day, F.col("slot"), F.col("copy")]
@@ -143,11 +154,19 @@ def expand(
         uniform(seed, *key, "revenue").alias("__u_rev"),
         F.floor(uniform(seed, *key, "transaction") * 100000).cast("bigint").alias("__tx"),
     )
+    sides = {
+        "picked": picked,
+        "products": product_index.select(F.col("idx").alias("__p"), "Product_ID", "Prod_Cat_ID"),
+        "employees": emp_index.select(F.col("idx").alias("__e"), "Employee_ID"),
+        "bounds": bounds,
+    }
+    small = fit_for_broadcast(sides)
+    side = {k: F.broadcast(v) if small[k] else v for k, v in sides.items()}
     rows = (
-        rows.join(checked_broadcast(picked), ["day_no", "slot"])
-        .join(checked_broadcast(product_index.select(F.col("idx").alias("__p"), "Product_ID", "Prod_Cat_ID")), "__p")
-        .join(checked_broadcast(emp_index.select(F.col("idx").alias("__e"), "Employee_ID")), "__e")
-        .join(checked_broadcast(bounds), "Prod_Cat_ID")
+        rows.join(side["picked"], ["day_no", "slot"])
+        .join(side["products"], "__p")
+        .join(side["employees"], "__e")
+        .join(side["bounds"], "Prod_Cat_ID")
     )
     cost = uniform_int(F.col("__u_cost"), "Cost_Price_Min", "Cost_Price_Max")
     expenses = uniform_int(F.col("__u_exp"), "Selling_Expenses_Min", "Selling_Expenses_Max")
@@ -155,7 +174,7 @@ def expand(
     base = F.col("Cost_Price_per_Unit") * F.col("Quantity_Sold") + F.col("Selling_Expenses")
     revenue = F.floor(base.cast("double") * (F.lit(0.8) + F.lit(1.2) * F.col("__u_rev"))).cast("bigint")
     tx = F.concat(F.year("day").cast("string"), product_code("Product_ID"), F.lpad(F.col("__tx").cast("string"), 5, "0"))
-    return rows.select(
+    columns = [
         format_row_date("day").alias("Sale_Date"),
         tx.alias("Transaction_ID"),
         "Product_ID",
@@ -166,7 +185,10 @@ def expand(
         "Selling_Expenses",
         "Employee_ID",
         "Channel_CD",
-    )
+    ]
+    if with_position:
+        columns += [F.col("day").alias("file_day"), "day_position"]
+    return rows.select(*columns)
 
 
 def snapshot_tables(spark: SparkSession, root: str, snapshot_dir: str) -> dict[str, DataFrame]:
@@ -213,13 +235,12 @@ def run_expansion(
     bounds = read_bounds_snapshot(spark, bounds_path)
     rows = expand(
         spark, snaps["sale_archive"], snaps["products"], snaps["employees"], bounds,
-        start, end, draws_per_day, multiplier, seed,
+        start, end, draws_per_day, multiplier, seed, with_position=True,
     )
     if jdbc_url is not None:
-        write_jdbc_append(rows, jdbc_url, jdbc_table)
-        return rows
-    day = F.to_date(F.col("Sale_Date"), "yyyyMMdd")
-    write_daily_chunks(rows.withColumn("file_day", day), f"{out_dir}/sales", "file_day", records_per_file)
+        write_jdbc_append(rows.drop("file_day", "day_position"), jdbc_url, jdbc_table)
+        return rows.drop("file_day", "day_position")
+    write_daily_chunks(rows, f"{out_dir}/sales", "file_day", records_per_file, index_column="day_position")
     return read_daily_chunks(spark, f"{out_dir}/sales", EXPANDED_SCHEMA).select(*OUTPUT_COLUMNS)
 
 

@@ -119,3 +119,14 @@ def test_chunks_split_a_hot_day_into_exact_files(spark):
     )
     sizes = [sum(1 for _ in open(os.path.join(out, "file_day=2024-06-01", f))) - 1 for f in layout["2024-06-01"]]
     assert max(sizes) <= 7 and sum(sizes) == 1037
+
+
+def test_small_and_bucketed_numbering_agree(spark, sf001):
+    from salesflow.operators.sampling import dense_index, index_ranges
+
+    products = read_table(spark, sf001, "products").select("Product_ID", "Prod_Cat_ID")
+    small = {r["Product_ID"]: r["idx"] for r in dense_index(products, small=True).collect()}
+    bucketed = {r["Product_ID"]: r["idx"] for r in dense_index(products).collect()}
+    few = {r["Product_ID"]: r["start"] for r in index_ranges(products, buckets=3).collect()}
+    assert small == bucketed == few
+    assert sorted(small.values()) == list(range(len(small)))
