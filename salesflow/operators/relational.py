@@ -1,0 +1,28 @@
+"""Small relational steps the jobs share: predicate filters, repeatable limits, counts."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def filter_expression(df: DataFrame, predicate: str) -> DataFrame:
+    """Rows satisfying a SQL predicate, such as ``"TABLE_SCHEMA = 'APP'"``; it reaches the scan when it can."""
+    return df.filter(predicate)
+
+
+def limit_rows(df: DataFrame, n: int, order_by: list[str] | None = None) -> DataFrame:
+    """The first ``n`` rows; with ``order_by`` the same rows on every run (a top-n, not a full sort)."""
+    if order_by:
+        return df.orderBy(*[F.col(c).asc_nulls_first() for c in order_by]).limit(n)
+    return df.limit(n)
+
+
+def row_count(df: DataFrame) -> int:
+    """The number of rows, computed by the executors; only the count reaches the driver."""
+    return df.count()
+
+
+def is_empty(df: DataFrame) -> bool:
+    """True when there is no row; stops at the first row found."""
+    return df.isEmpty()

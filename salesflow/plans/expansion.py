@@ -28,7 +28,7 @@ from salesflow.functions.dates import format_row_date, parse_text_date
 from salesflow.operators.sampling import dense_index, index_ranges, pick_rows, uniform, uniform_int
 from salesflow.plans.archive import category_bounds_of, read_bounds_snapshot
 from salesflow.schemas import ARCHIVE_SCHEMA, CHANNEL_CODES, EMPLOYEE_SCHEMA, PRODUCT_SCHEMA
-from salesflow.session import work_dir
+from salesflow.session import checkpoint_root, work_dir
 from salesflow.sinks.files import read_csv, write_csv, write_daily_chunks
 from salesflow.sinks.jdbc import write_jdbc_append
 from salesflow.sources.tables import fit_for_broadcast, read_table
@@ -113,9 +113,12 @@ def expand(
         "t",
         F.floor(uniform(seed, day_of(F.col("day_no")), F.col("slot"), "sample") * total).cast("bigint"),
     )
-    # The drawn rows, and the product and employee indexes below, are small (bounded by the
-    # parameters and the dimensions); each is persisted so its size check and its join share one computation.
-    picked = pick_rows(ranges, slots, total).select("day_no", "slot", "Customer_ID", "Quantity_Sold").persist()
+    # The drawn rows are few (days × draws) but depend on numbering the whole original table, so
+    # they are checkpointed to the shared checkpoint folder: losing an executor later never sends
+    # Spark back through that numbering.  The product and employee indexes below are small and
+    # cheap to recompute, so they are only persisted.
+    checkpoint_root(spark)
+    picked = pick_rows(ranges, slots, total).select("day_no", "slot", "Customer_ID", "Quantity_Sold").checkpoint()
 
     # Products that have bounds, and employees, numbered 0..n-1 for uniform picks.
     eligible = (
