@@ -58,3 +58,17 @@ def test_create_once_ignore_mode_adds_nothing(spark, sf001):
     with pytest.raises(Exception):
         exports.create_once(extract, url, "once_ignore", "errorifexists")
     assert scan_jdbc_table(spark, url, "once_ignore").count() == extract.count()
+
+
+def test_topic_consumer_restart_rereads_nothing(spark, sf001):
+    import tempfile
+
+    from salesflow.streaming.topics import TopicRef
+
+    base = tempfile.mkdtemp(prefix="salesflow-topic-", dir="/tmp")
+    topic = TopicRef("airports", path=sf001, glob="airport_messages.parquet")
+    for _ in range(2):
+        messages.consume_airports(spark, topic, f"{base}/rows", f"{base}/checkpoint", max_files_per_batch=1).awaitTermination()
+    rows = spark.read.parquet(f"{base}/rows").count()
+    _, want = duckdb_rows(sf001, messages.STREAM_JSON_TOPIC_SQL)
+    assert rows == len(want)

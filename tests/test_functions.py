@@ -99,3 +99,13 @@ def test_relational_helpers(spark):
     assert row_count(filter_expression(df, "k >= 2")) == 2
     assert [r["k"] for r in limit_rows(df, 2, ["v"]).collect()] == [2, 1]
     assert is_empty(df.where("k > 5")) and not is_empty(df)
+
+
+def test_json_encoding_keeps_nulls(spark):
+    import json
+
+    from salesflow.functions.json import encode_json
+
+    df = spark.createDataFrame([("A", None, "서울 ")], "ident string, name string, municipality string")
+    value = df.select(encode_json(F.struct(*df.columns)).alias("v")).first()["v"]
+    assert json.loads(bytes(value).decode("utf-8")) == {"ident": "A", "name": None, "municipality": "서울 "}

@@ -66,7 +66,7 @@ def test_edge_values_round_trip(spark):
     assert sorted(got) == sorted(want)
 
 
-def test_varint_matches_reference_encoding(spark):
+def test_varint_matches_plain_python_encoding(spark):
     values = [0, 1, 127, 128, 300, 16383, 16384, 2**31 - 1, -1, -(2**31), 2**35 + 7]
 
     def encode(n):

@@ -32,3 +32,12 @@ CASES = [
 def test_job_matches_statement(spark, request, folder, name, job, sql, ignore):
     root = request.getfixturevalue(folder)
     assert_same_rows(job(spark, root), sql, root, ignore)
+
+
+def test_daily_counts_are_in_date_order_with_null_first(spark, odd):
+    rows = reports.daily_counts(spark, odd).collect()
+    dates = [r["Sale_Date"] for r in rows]
+    assert dates[0] is None or None not in dates
+    rest = [d for d in dates if d is not None]
+    assert rest == sorted(rest)
+    assert sum(r["count"] for r in rows) == reports.enrich_sales_report(spark, odd).count()
