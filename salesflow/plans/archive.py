@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesflow.functions.dates import parse_text_date
 from salesflow.schemas import CATEGORY_BOUNDS_SCHEMA, SALES_COLUMNS
 from salesflow.sinks.files import write_csv
+from salesflow.session import work_dir
 from salesflow.sources.files import scan_csv
 from salesflow.sources.tables import checked_broadcast, read_table
 
+log = logging.getLogger(__name__)
+
 WIDENED = ["Quantity_Sold", "Sales_Revenue", "Cost_Price_per_Unit", "Selling_Expenses", "Employee_ID"]
 
 
@@ -32,17 +37,17 @@ def parse_archive(archive: DataFrame) -> DataFrame:
 
 
 def parse_archive_sales(spark: SparkSession, root: str, quarantine_path: str | None = None) -> DataFrame:
-    """The archive in the stream schema; with ``quarantine_path``, unreadable-date rows are also written there.
+    """The archive in the stream schema; rows whose date cannot be read are also written to a quarantine.
 
-    The quarantine keeps the original text columns, so a bad date can be
-    inspected as it was stored.
+    The quarantine (by default a new folder under the checkpoint root) keeps
+    the original text columns, so a bad date can be inspected as it was
+    stored.  A bad date never fails the job.
     """
     archive = read_table(spark, root, "sale_archive")
-    parsed = parse_archive(archive)
-    if quarantine_path is not None:
-        bad = archive.where(parse_text_date("Sale_Date").isNull())
-        bad.write.mode("overwrite").parquet(quarantine_path)
-    return parsed
+    path = quarantine_path or work_dir(spark, "archive-date-quarantine")
+    archive.where(parse_text_date("Sale_Date").isNull()).write.mode("overwrite").parquet(path)
+    log.info("rows with unreadable dates quarantined in %s", path)
+    return parse_archive(archive)
 
 
 def category_bounds_of(archive: DataFrame, products: DataFrame) -> DataFrame:
@@ -66,12 +71,15 @@ def category_bounds_of(archive: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def category_bounds(spark: SparkSession, root: str, snapshot_path: str | None = None) -> DataFrame:
-    """Per-subcategory bounds of the archive; with ``snapshot_path`` they are saved as CSV and read back."""
+    """Per-subcategory bounds of the archive, saved as a CSV snapshot with header and read back.
+
+    The snapshot goes to ``snapshot_path`` (by default a new folder under the
+    checkpoint root); the expansion reads its bounds from such a snapshot.
+    """
     bounds = category_bounds_of(read_table(spark, root, "sale_archive"), read_table(spark, root, "products"))
-    if snapshot_path is None:
-        return bounds
-    write_csv(bounds, snapshot_path)
-    return read_bounds_snapshot(spark, snapshot_path)
+    path = snapshot_path or work_dir(spark, "category-bounds")
+    write_csv(bounds, path)
+    return read_bounds_snapshot(spark, path)
 
 
 def read_bounds_snapshot(spark: SparkSession, path: str) -> DataFrame:

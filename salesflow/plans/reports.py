@@ -10,11 +10,12 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from salesflow.operators import summaries
 from salesflow.operators.checks import check_report_contract as check_contract
-from salesflow.operators.enrich import BASIC, FLAGSHIP, ISO, LINEAGE, ReportVersion, enrich_sales, match_sales
+from salesflow.operators.checks import split_by_contract
+from salesflow.operators.enrich import BASIC, FLAGSHIP, ISO, LINEAGE, ReportVersion, drop_lineage, enrich_sales, match_sales
+from salesflow.sinks.tables import TableRef
 from salesflow.sources.tables import checked_broadcast, read_table, shared_dimensions
 
 log = logging.getLogger(__name__)
@@ -40,7 +41,7 @@ def enrich_sales_basic(spark: SparkSession, root: str) -> DataFrame:
     return report(spark, root, BASIC)
 
 
-def enrich_sales_iso(spark: SparkSession, root: str, log_daily_counts: bool = False) -> DataFrame:
+def enrich_sales_iso(spark: SparkSession, root: str, log_daily_counts: bool = True) -> DataFrame:
     """Second report version: the first plus the region's ISO subdivision code.
 
     With ``log_daily_counts`` the count of report rows per sale date is logged,
@@ -57,6 +58,36 @@ def enrich_sales_lineage(spark: SparkSession, root: str) -> DataFrame:
     return report(spark, root, LINEAGE)
 
 
+def run_report_load(
+    spark: SparkSession,
+    root: str,
+    target: TableRef,
+    quarantine_dir: str,
+    processed_time=None,
+) -> dict[str, int]:
+    """Load the flagship report of a data folder into a report table, quarantining what it cannot take.
+
+    Rows that break the table's column definitions go to ``quarantine_dir/rejected``
+    (with their violations) instead of failing the write; sales lines that the
+    product or employee join drops go to ``quarantine_dir/unmatched`` with the
+    reason.  The table receives the report without the source file name.
+    Returns the number of rows in each place.
+    """
+    dims = shared_dimensions(spark, root)
+    rows = enrich_sales(sale_records(spark, root), dims, FLAGSHIP, processed_time)
+    clean, rejected = split_by_contract(drop_lineage(rows))
+    target.append(clean)
+    rejected.write.mode("append").parquet(f"{quarantine_dir}/rejected")
+    unmatched_sales(spark, root).write.mode("append").parquet(f"{quarantine_dir}/unmatched")
+    counts = {
+        "loaded": spark.read.parquet(target.name).count() if not target.is_jdbc else target.read(spark).count(),
+        "rejected": spark.read.parquet(f"{quarantine_dir}/rejected").count(),
+        "unmatched": spark.read.parquet(f"{quarantine_dir}/unmatched").count(),
+    }
+    log.info("report load: %s", counts)
+    return counts
+
+
 def log_counts_per_date(report_rows: DataFrame, logger: logging.Logger = log) -> None:
     """Log report rows per sale date.  The output has one row per calendar day, so it is small."""
     for row in summaries.daily_counts(report_rows).toLocalIterator():
@@ -121,6 +152,11 @@ def late_rows_by_file(spark: SparkSession, root: str) -> DataFrame:
     return summaries.late_rows_by_file(sale_records(spark, root))
 
 
+def check_report_contract(spark: SparkSession, root: str) -> DataFrame:
+    """Report rows the report table would reject, each with its list of violations."""
+    return check_contract(report(spark, root, FLAGSHIP).drop("Processed_Time", "file_name"))
+
+
 # --- Statements of the results, in DuckDB SQL -------------------------------------------------
 
 # The flagship report over all sales lines; the ISO join may give one row per matching subdivision.
@@ -359,7 +395,3 @@ SELECT * FROM checked WHERE len(violations) > 0
 """
 )
 
-
-def check_report_contract(spark: SparkSession, root: str) -> DataFrame:
-    """Report rows the report table would reject, each with its list of violations."""
-    return check_contract(report(spark, root, FLAGSHIP).drop("Processed_Time", "file_name"))

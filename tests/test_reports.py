@@ -41,3 +41,18 @@ def test_daily_counts_are_in_date_order_with_null_first(spark, odd):
     rest = [d for d in dates if d is not None]
     assert rest == sorted(rest)
     assert sum(r["count"] for r in rows) == reports.enrich_sales_report(spark, odd).count()
+
+
+def test_report_load_quarantines_what_the_table_cannot_take(spark, odd):
+    import tempfile
+
+    from salesflow.sinks.tables import TableRef
+
+    base = tempfile.mkdtemp(prefix="salesflow-load-", dir="/tmp")
+    counts = reports.run_report_load(spark, odd, TableRef(f"{base}/report"), f"{base}/quarantine")
+    total = reports.enrich_sales_report(spark, odd).count()
+    assert counts["loaded"] + counts["rejected"] == total
+    assert counts["rejected"] == reports.check_report_contract(spark, odd).count()
+    assert counts["unmatched"] == reports.unmatched_sales(spark, odd).count()
+    assert "file_name" not in spark.read.parquet(f"{base}/report").columns
+    assert counts["loaded"] + counts["unmatched"] + counts["rejected"] >= spark.read.parquet(f"{odd}/sale_records.parquet").count()
