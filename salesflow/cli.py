@@ -24,6 +24,7 @@ JOBS = {
     "loss_making_sales": reports.loss_making_sales,
     "distinct_source_files": reports.distinct_source_files,
     "check_report_contract": reports.check_report_contract,
+    "report_table_load": reports.report_table_load,
     "unmatched_sales": reports.unmatched_sales,
     "repeated_sale_rows": reports.repeated_sale_rows,
     "transaction_id_collisions": reports.transaction_id_collisions,

@@ -15,6 +15,7 @@ from salesflow.operators import summaries
 from salesflow.operators.checks import check_report_contract as check_contract
 from salesflow.operators.checks import split_by_contract
 from salesflow.operators.enrich import BASIC, FLAGSHIP, ISO, LINEAGE, ReportVersion, drop_lineage, enrich_sales, match_sales
+from salesflow.session import work_dir
 from salesflow.sinks.tables import TableRef
 from salesflow.sources.tables import checked_broadcast, read_table, shared_dimensions
 
@@ -395,3 +396,21 @@ SELECT * FROM checked WHERE len(violations) > 0
 """
 )
 
+
+
+# The rows the report table receives: flagship rows, without the file name, that break no column rule.
+REPORT_TABLE_LOAD_SQL = CHECK_REPORT_CONTRACT_SQL.replace(
+    "  SELECT Sale_Year, Sale_Date, Transaction_ID, Product_Category, Product_Subcategory, Product_ID, Manufacturer, Vendor, Customer_ID, List_Price, Quantity_Sold, Sales_Revenue, Cost_Price_per_Unit, Total_Cost_Price, Selling_Expenses, Total_Selling_Cost, Profit, Salesperson, Sales_Branch, Sales_Region, Sales_Channel, ISO_Code,\n  list_filter([",
+    "  SELECT Sale_Year, Sale_Date, Transaction_ID, Product_Category, Product_Subcategory, Product_ID, Manufacturer, Vendor, Customer_ID, List_Price, Quantity_Sold, Sales_Revenue, Cost_Price_per_Unit, Total_Cost_Price, Selling_Expenses, Total_Selling_Cost, Profit, Salesperson, Sales_Branch, Sales_Region, Sales_Channel, ISO_Code, Processed_Time,\n  list_filter([",
+).replace(
+    "SELECT * FROM checked WHERE len(violations) > 0",
+    "SELECT * EXCLUDE (violations) FROM checked WHERE len(violations) = 0",
+)
+
+
+def report_table_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load the flagship report into a new report table (quarantining rejects) and return the table's rows."""
+    base = work_dir(spark, "report-table-load")
+    target = TableRef(f"{base}/report")
+    run_report_load(spark, root, target, f"{base}/quarantine")
+    return target.read(spark)

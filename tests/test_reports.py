@@ -24,6 +24,7 @@ CASES = [
     ("repeated_sale_rows", reports.repeated_sale_rows, reports.REPEATED_SALE_ROWS_SQL, ()),
     ("transaction_id_collisions", reports.transaction_id_collisions, reports.TRANSACTION_ID_COLLISIONS_SQL, ()),
     ("late_rows_by_file", reports.late_rows_by_file, reports.LATE_ROWS_BY_FILE_SQL, ()),
+    ("report_table_load", reports.report_table_load, reports.REPORT_TABLE_LOAD_SQL, ("Processed_Time",)),
 ]
 
 
