@@ -51,15 +51,38 @@ LINEAGE = ReportVersion(resolve_names=False, cost_in_selling_cost=False, iso=Tru
 FLAGSHIP = ReportVersion(resolve_names=True, cost_in_selling_cost=True, iso=True, lineage=True)
 
 
+# Number of salts spreading one key's sales over tasks when a dimension is too large to broadcast.
+SALTS = 32
+
+
+def salted_inner_join(fact: DataFrame, dim: DataFrame, key: str, salts: int = SALTS) -> DataFrame:
+    """Inner equi-join on ``key`` that spreads every key's fact rows over ``salts`` tasks.
+
+    Each fact row gets a salt from a hash of its own values (deterministic, so a
+    retried task sends rows to the same place) and the dimension is replicated
+    once per salt; a key holding a third of the facts is then split ``salts``
+    ways instead of landing in one task.
+    """
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in fact.columns]), F.lit(salts))
+    salted_fact = fact.withColumn("__salt", salt)
+    salted_dim = dim.withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)).cast("array<bigint>")))
+    return salted_fact.join(salted_dim, [key, "__salt"], "inner").drop("__salt")
+
+
 def match_sales(sales: DataFrame, dims: Dimensions) -> DataFrame:
     """Attach product and salesperson; drop lines whose product or employee is unknown or NULL.
 
     Keys compare exactly (case and spaces matter).  Both sides are keyed, so a
-    line is kept at most once and repeated lines stay repeated.
+    line is kept at most once and repeated lines stay repeated.  A dimension
+    proven small is broadcast; a larger one is joined with salted keys.
     """
-    return sales.join(dims.side("products"), "Product_ID", "inner").join(
-        dims.side("employees"), "Employee_ID", "inner"
-    )
+    df = sales
+    for name, key in (("products", "Product_ID"), ("employees", "Employee_ID")):
+        if dims.broadcast.get(name):
+            df = df.join(F.broadcast(getattr(dims, name)), key, "inner")
+        else:
+            df = salted_inner_join(df, getattr(dims, name), key)
+    return df
 
 
 def lookup_name(df: DataFrame, dims: Dimensions, key: Column, name: str) -> DataFrame:
