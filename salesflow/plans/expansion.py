@@ -281,3 +281,114 @@ SELECT file_day, Sale_Date, Transaction_ID, Product_ID, Customer_ID, Quantity_So
        Cost_Price_per_Unit, Selling_Expenses, Employee_ID, Channel_CD
 FROM p WHERE file_day IS NOT NULL
 """
+
+
+def _draw_sql(parts: str) -> str:
+    """DuckDB text of a draw in [0, 1): the first 8 hex digits of md5('42|' || parts) / 2**32."""
+    return (
+        "CAST(CAST('0x' || substr(md5(concat_ws('|', '42', " + parts + ")), 1, 8) AS BIGINT) AS DOUBLE)"
+        " / CAST(4294967296 AS DOUBLE)"
+    )
+
+
+_ROW = "CAST(r.day AS VARCHAR), CAST(r.slot AS VARCHAR), CAST(r.copy AS VARCHAR), "
+
+# The example expansion stated row for row: June 2024, 100 draws a day, 10 copies, seed 42.  Original
+# rows are numbered in md5 order of their JSON text, products and employees likewise; every draw is
+# md5('42|day|slot[|copy]|purpose').
+EXPAND_SALES_SQL = (
+    """
+WITH drawn AS (
+  SELECT Customer_ID, CAST(Quantity_Sold AS BIGINT) AS Quantity_Sold, count(*) AS copies
+  FROM sale_archive GROUP BY 1, 2
+),
+ranged AS (
+  SELECT *, coalesce(sum(copies) OVER (ORDER BY h, Customer_ID, Quantity_Sold
+                                       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS start,
+         sum(copies) OVER () AS total
+  FROM (SELECT *, md5('{"Customer_ID":' || to_json(Customer_ID) || ',"Quantity_Sold":'
+                      || CAST(Quantity_Sold AS VARCHAR) || '}') AS h FROM drawn)
+),
+slots AS (
+  SELECT CAST(DATE '2024-06-01' + CAST(d.day_no AS INTEGER) AS DATE) AS day, s.slot
+  FROM range(30) d(day_no), range(100) s(slot)
+),
+picked AS (
+  SELECT s.day, s.slot, r.Customer_ID, r.Quantity_Sold
+  FROM (SELECT *, CAST(floor("""
+    + _draw_sql("CAST(day AS VARCHAR), CAST(slot AS VARCHAR), 'sample'")
+    + """ * (SELECT max(total) FROM ranged)) AS BIGINT) AS t FROM slots) s
+  JOIN ranged r ON s.t >= r.start AND s.t < r.start + r.copies
+),
+bounds AS (
+  SELECT p.Prod_Cat_ID,
+         CAST(min(a.Cost_Price_per_Unit) AS BIGINT) AS Cost_Price_Min, CAST(max(a.Cost_Price_per_Unit) AS BIGINT) AS Cost_Price_Max,
+         CAST(min(a.Selling_Expenses) AS BIGINT) AS Selling_Expenses_Min,
+         CAST(max(a.Selling_Expenses) AS BIGINT) AS Selling_Expenses_Max
+  FROM sale_archive a JOIN (SELECT DISTINCT Product_ID, Prod_Cat_ID FROM products) p ON a.Product_ID = p.Product_ID
+  GROUP BY p.Prod_Cat_ID
+),
+eligible AS (
+  SELECT Prod_Cat_ID, Product_ID,
+         row_number() OVER (ORDER BY md5('{"Prod_Cat_ID":' || to_json(Prod_Cat_ID) || ',"Product_ID":'
+                                         || to_json(Product_ID) || '}'), Prod_Cat_ID, Product_ID) - 1 AS idx
+  FROM (SELECT DISTINCT Product_ID, Prod_Cat_ID FROM products)
+  WHERE Prod_Cat_ID IN (SELECT Prod_Cat_ID FROM bounds)
+),
+staff AS (
+  SELECT Employee_ID,
+         row_number() OVER (ORDER BY md5('{"Employee_ID":' || CAST(Employee_ID AS VARCHAR) || '}'), Employee_ID) - 1 AS idx
+  FROM (SELECT DISTINCT CAST(Employee_ID AS BIGINT) AS Employee_ID FROM employees)
+),
+rows AS (
+  SELECT p.day, p.slot, c.copy, p.Customer_ID, p.Quantity_Sold FROM picked p, range(10) c(copy)
+),
+drawn_rows AS (
+  SELECT r.*,
+         CAST(floor("""
+    + _draw_sql(_ROW + "'product'")
+    + """ * (SELECT count(*) FROM eligible)) AS BIGINT) AS p_idx,
+         CAST(floor("""
+    + _draw_sql(_ROW + "'employee'")
+    + """ * (SELECT count(*) FROM staff)) AS BIGINT) AS e_idx,
+         ['F01', 'F02', 'F03'][CAST(floor("""
+    + _draw_sql(_ROW + "'channel'")
+    + """ * 3) AS BIGINT) + 1] AS Channel_CD,
+         """
+    + _draw_sql(_ROW + "'cost'")
+    + """ AS u_cost,
+         """
+    + _draw_sql(_ROW + "'expenses'")
+    + """ AS u_exp,
+         """
+    + _draw_sql(_ROW + "'revenue'")
+    + """ AS u_rev,
+         CAST(floor("""
+    + _draw_sql(_ROW + "'transaction'")
+    + """ * 100000) AS BIGINT) AS tx
+  FROM rows r
+),
+priced AS (
+  SELECT d.*, e.Product_ID, s.Employee_ID,
+         b.Cost_Price_Min + CAST(floor(d.u_cost * CAST(b.Cost_Price_Max - b.Cost_Price_Min + 1 AS DOUBLE)) AS BIGINT) AS cost,
+         b.Selling_Expenses_Min
+           + CAST(floor(d.u_exp * CAST(b.Selling_Expenses_Max - b.Selling_Expenses_Min + 1 AS DOUBLE)) AS BIGINT) AS exp
+  FROM drawn_rows d
+  JOIN eligible e ON d.p_idx = e.idx
+  JOIN staff s ON d.e_idx = s.idx
+  JOIN bounds b ON e.Prod_Cat_ID = b.Prod_Cat_ID
+)
+SELECT strftime(day, '%Y%m%d') AS Sale_Date,
+       CAST(year(day) AS VARCHAR)
+         || CASE WHEN starts_with(Product_ID, 'B-MAX-CAN') THEN 'CAN'
+                 WHEN starts_with(Product_ID, 'J-TECH-AirCL') THEN 'AirCL'
+                 WHEN starts_with(Product_ID, 'T-B-COF') THEN 'COF'
+                 ELSE coalesce(nullif(regexp_extract(Product_ID, '-(\\D+)', 1), ''), 'UNK') END
+         || lpad(CAST(tx AS VARCHAR), 5, '0') AS Transaction_ID,
+       Product_ID, Customer_ID, Quantity_Sold,
+       CAST(floor(CAST(cost * Quantity_Sold + exp AS DOUBLE)
+                  * (CAST(0.8 AS DOUBLE) + CAST(1.2 AS DOUBLE) * u_rev)) AS BIGINT) AS Sales_Revenue,
+       cost AS Cost_Price_per_Unit, exp AS Selling_Expenses, Employee_ID, Channel_CD
+FROM priced
+"""
+)

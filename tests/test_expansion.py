@@ -130,3 +130,9 @@ def test_small_and_bucketed_numbering_agree(spark, sf001):
     few = {r["Product_ID"]: r["start"] for r in index_ranges(products, buckets=3).collect()}
     assert small == bucketed == few
     assert sorted(small.values()) == list(range(len(small)))
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_expansion_matches_its_statement_row_for_row(spark, request, folder):
+    root = request.getfixturevalue(folder)
+    assert_same_rows(expansion.expand_sales(spark, root), expansion.EXPAND_SALES_SQL, root)
