@@ -223,7 +223,7 @@ def run_expansion(
     seed: int = EXAMPLE_SEED,
     records_per_file: int = 100,
     jdbc_url: str | None = None,
-    jdbc_table: str = "TB_SALES",
+    jdbc_table: str = "sales",
 ) -> DataFrame:
     """Bounds first (saved as a CSV snapshot), dimension snapshots, then generate and write.
 
