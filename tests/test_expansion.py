@@ -136,3 +136,16 @@ def test_small_and_bucketed_numbering_agree(spark, sf001):
 def test_expansion_matches_its_statement_row_for_row(spark, request, folder):
     root = request.getfixturevalue(folder)
     assert_same_rows(expansion.expand_sales(spark, root), expansion.EXPAND_SALES_SQL, root)
+
+
+def test_expansion_can_append_to_a_database_table(spark, sf001):
+    from salesflow.session import embedded_database_url
+    from salesflow.sources.jdbc import scan_jdbc_table
+
+    url = embedded_database_url(spark)
+    out = fresh_dir()
+    for _ in range(2):
+        expansion.run_expansion(spark, sf001, out, dt.date(2024, 6, 1), dt.date(2024, 6, 2), 5, 3, jdbc_url=url)
+    table = scan_jdbc_table(spark, url, "sales")
+    assert table.count() == 2 * 2 * 5 * 3
+    assert table.columns == expansion.OUTPUT_COLUMNS
