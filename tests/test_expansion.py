@@ -149,3 +149,20 @@ def test_expansion_can_append_to_a_database_table(spark, sf001):
     table = scan_jdbc_table(spark, url, "sales")
     assert table.count() == 2 * 2 * 5 * 3
     assert table.columns == expansion.OUTPUT_COLUMNS
+
+
+def test_snapshots_are_reused_when_all_exist(spark, sf001):
+    snap = fresh_dir() + "/snapshots"
+    first = expansion.snapshot_tables(spark, sf001, snap)
+    # With every snapshot present the source folder is not read at all, so a missing folder is fine.
+    again = expansion.snapshot_tables(spark, "/nonexistent-source-folder", snap)
+    for name in ("products", "employees", "sale_archive"):
+        assert again[name].count() == first[name].count() == read_table(spark, sf001, name).count()
+
+
+def test_parse_writes_the_date_quarantine(spark, odd):
+    out = fresh_dir() + "/quarantine"
+    parsed = archive.parse_archive_sales(spark, odd, quarantine_path=out)
+    bad = spark.read.parquet(out)
+    assert bad.count() == parsed.where("NOT date_ok").count() == archive.archive_date_quarantine(spark, odd).count()
+    assert bad.columns == read_table(spark, odd, "sale_archive").columns
