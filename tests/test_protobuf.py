@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import pytest
 from google.protobuf import descriptor_pb2, descriptor_pool, message_factory
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from salesflow.functions.protobuf import varint
@@ -84,3 +86,19 @@ def test_varint_matches_plain_python_encoding(spark):
     df = spark.createDataFrame([(v,) for v in values], "n long")
     got = {r["n"]: bytes(r["v"]) for r in df.select("n", varint(F.col("n")).alias("v")).collect()}
     assert got == {v: encode(v) for v in values}
+
+
+texts = st.one_of(st.none(), st.text(max_size=300))
+records = st.tuples(texts, texts, texts, texts, st.one_of(st.none(), st.integers(-(2**31), 2**31 - 1)), texts, texts)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(records, min_size=10, max_size=60))
+def test_generated_records_round_trip(spark, rows):
+    Book = book_class()
+    df = spark.createDataFrame(
+        rows, "title string, author string, publisher string, isbn string, price int, publication_Date string, source string"
+    )
+    got = sorted(as_tuple(Book.FromString(bytes(r["value"]))) for r in messages.book_messages(df).collect())
+    want = sorted(tuple(0 if (i == 4 and v is None) else ("" if v is None else v) for i, v in enumerate(r)) for r in rows)
+    assert got == want
