@@ -1,8 +1,19 @@
-"""A report table that jobs read their mark from and append to: JDBC or Parquet."""
+"""A report table that jobs read their mark from and write to: JDBC or Parquet.
+
+A Parquet report table is a folder of ``load=<id>`` subfolders, one per write.
+Each write goes to its own subfolder in overwrite mode, so a job that reruns
+after a crash with the same load id replaces its own earlier output instead of
+adding a second copy: loads that can name their work (a ledger run, a stream
+epoch) are written exactly once.  Readers see the rows without the ``load``
+column.  A JDBC table receives plain appends, which are at-least-once across a
+crash in the middle of a write.
+"""
 
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
@@ -12,6 +23,13 @@ from pyspark.sql import functions as F
 from salesflow.sinks.jdbc import write_jdbc_append
 from salesflow.sources.jdbc import quote_identifier, scan_jdbc_query, scan_jdbc_table, table_exists
 
+LOAD_COLUMN = "load"
+
+
+def load_key(*parts: str) -> str:
+    """A short, stable name for whatever owns a series of loads (a ledger, a stream checkpoint)."""
+    return hashlib.md5("|".join(parts).encode("utf-8")).hexdigest()[:10]
+
 
 @dataclass
 class TableRef:
@@ -25,12 +43,7 @@ class TableRef:
     def is_jdbc(self) -> bool:
         return self.url is not None
 
-    def read(self, spark: SparkSession) -> DataFrame | None:
-        """The table's rows, or None when it does not exist yet."""
-        if self.is_jdbc:
-            if not table_exists(spark, self.url, self.name, self.properties):
-                return None
-            return scan_jdbc_table(spark, self.url, self.name, self.properties)
+    def _read_folder(self, spark: SparkSession) -> DataFrame | None:
         try:
             return spark.read.parquet(self.name)
         except AnalysisException as err:
@@ -38,17 +51,30 @@ class TableRef:
                 return None
             raise
 
-    def append(self, df: DataFrame) -> None:
+    def read(self, spark: SparkSession) -> DataFrame | None:
+        """The table's rows, or None when it does not exist yet."""
+        if self.is_jdbc:
+            if not table_exists(spark, self.url, self.name, self.properties):
+                return None
+            return scan_jdbc_table(spark, self.url, self.name, self.properties)
+        df = self._read_folder(spark)
+        return None if df is None else df.drop(LOAD_COLUMN)
+
+    def append(self, df: DataFrame, load_id: str | None = None) -> None:
+        """Write ``df`` as one load.  With the same ``load_id`` again, a Parquet table's earlier copy is replaced."""
         if self.is_jdbc:
             write_jdbc_append(df, self.url, self.name, self.properties)
-        else:
-            df.write.mode("append").parquet(self.name)
+            return
+        lid = load_id or f"a{uuid.uuid4().hex}"
+        df.write.mode("overwrite").parquet(f"{self.name.rstrip('/')}/{LOAD_COLUMN}={lid}")
 
-    def latest(self, spark: SparkSession, column: str = "Sale_Date"):
+    def latest(self, spark: SparkSession, column: str = "Sale_Date", excluding_load: str | None = None):
         """The greatest non-NULL value of ``column``, or None for an absent or empty table.
 
         A JDBC table computes the maximum in the database and returns one row;
         a Parquet table aggregates in Spark, reading only that column.
+        ``excluding_load`` leaves one load's rows out, so a rerun of that load
+        sees the table as it was before its first attempt.
         """
         if self.is_jdbc:
             if not table_exists(spark, self.url, self.name, self.properties):
@@ -57,9 +83,11 @@ class TableRef:
             row = scan_jdbc_query(spark, self.url, q, self.properties).first()
             value = row[0] if row else None
         else:
-            df = self.read(spark)
+            df = self._read_folder(spark)
             if df is None:
                 return None
+            if excluding_load is not None and LOAD_COLUMN in df.columns:
+                df = df.where(F.col(LOAD_COLUMN) != excluding_load)
             value = df.agg(F.max(column)).first()[0]
         if isinstance(value, dt.datetime):
             value = value.date()
