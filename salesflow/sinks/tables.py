@@ -43,21 +43,26 @@ class TableRef:
     def is_jdbc(self) -> bool:
         return self.url is not None
 
-    def _read_folder(self, spark: SparkSession) -> DataFrame | None:
+    def _read_folder(self, spark: SparkSession, merge_schema: bool = False) -> DataFrame | None:
         try:
-            return spark.read.parquet(self.name)
+            return spark.read.option("mergeSchema", merge_schema).parquet(self.name)
         except AnalysisException as err:
             if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
                 return None
             raise
 
-    def read(self, spark: SparkSession) -> DataFrame | None:
-        """The table's rows, or None when it does not exist yet."""
+    def read(self, spark: SparkSession, merge_schema: bool = False) -> DataFrame | None:
+        """The table's rows, or None when it does not exist yet.
+
+        A Parquet table is read with one file's columns; ``merge_schema`` reads
+        every file footer to take the union of the loads' columns instead, for
+        a table that loads of different report versions wrote into.
+        """
         if self.is_jdbc:
             if not table_exists(spark, self.url, self.name, self.properties):
                 return None
             return scan_jdbc_table(spark, self.url, self.name, self.properties)
-        df = self._read_folder(spark)
+        df = self._read_folder(spark, merge_schema)
         return None if df is None else df.drop(LOAD_COLUMN)
 
     def append(self, df: DataFrame, load_id: str | None = None) -> None:
