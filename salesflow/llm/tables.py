@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,3 +52,21 @@ def annotated(
             yield pa.record_batch(columns, names=[*kept, *fields.names])
 
     return df.mapInArrow(run, StructType([*(df.schema[c] for c in kept), *fields]))
+
+
+def filtered(df: DataFrame, test: Callable[[pa.RecordBatch], np.ndarray], text: str = "text") -> DataFrame:
+    """The rows for which ``test`` holds, with all their columns as they are."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, text):
+            yield batch.filter(pa.array(test(batch)))
+
+    return df.mapInArrow(run, df.schema)
+
+
+def without(df: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose key is not among ``keys`` (one column of the same name); rows without a key stay.
+
+    The keys are written out first, so that Spark knows their size when it chooses the join.
+    """
+    return df.join(stored(keys.distinct(), "dropped"), keys.columns, "left_anti")
