@@ -147,3 +147,30 @@ def sums(values: np.ndarray, first: np.ndarray) -> np.ndarray:
     """The sum of each row's values; row i holds the values from first[i] to first[i + 1]."""
     total = np.concatenate([[0], np.cumsum(values)])
     return total[first[1:]] - total[first[:-1]]
+
+
+def hashed_texts(table: pa.Table, column: str = "text") -> tuple[np.ndarray, np.ndarray]:
+    """The word hashes of all texts of a table in one array, and each text's first word (one more than texts)."""
+    hashes, number = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
+    for part in slices(table.to_batches(), column):
+        data, offsets = text_bytes(part.column(column))
+        words = find_words(data, offsets)
+        hashes.append(hash_words(data, words))
+        number.append(np.diff(words.first))
+    return np.concatenate(hashes), np.cumsum(np.concatenate(number))
+
+
+def join_words(data: np.ndarray, words: Words, keep: np.ndarray) -> pa.Array:
+    """Each row's kept words with one space between them."""
+    kept = np.flatnonzero(keep)
+    lengths = words.ends[kept] - words.starts[kept]
+    ends = np.cumsum(lengths + 1)
+    joined = np.full(int(ends[-1]) if len(ends) else 0, ord(" "), np.uint8)
+    place = np.arange(int(lengths.sum()))
+    move = np.cumsum(lengths) - lengths
+    joined[place + np.repeat(np.arange(len(kept)), lengths)] = data[place + np.repeat(words.starts[kept] - move, lengths)]
+    offsets = np.concatenate([[0], ends])[np.searchsorted(kept, words.first)]
+    filled = np.diff(offsets) > 0
+    joined = np.delete(joined, offsets[1:][filled] - 1)  # no space after the last word of a row
+    offsets = offsets - np.concatenate([[0], np.cumsum(filled)])
+    return pa.LargeStringArray.from_buffers(len(filled), pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(joined))
