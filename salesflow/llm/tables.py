@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from salesflow.llm.textarrays import slices
@@ -43,12 +44,13 @@ def annotated(
     """
     fields = StructType.fromDDL(schema)
     new = {f.name.lower() for f in fields}
+    types = {f.name: to_arrow_type(f.dataType) for f in fields}
     kept = [c for c in (df.columns if keep is None else keep) if c.lower() not in new]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, text):
             found = measure(batch)
-            columns = [batch.column(c) for c in kept] + [pa.array(found[f.name]) for f in fields]
+            columns = [batch.column(c) for c in kept] + [pa.array(found[f.name], types[f.name]) for f in fields]
             yield pa.record_batch(columns, names=[*kept, *fields.names])
 
     return df.mapInArrow(run, StructType([*(df.schema[c] for c in kept), *fields]))
