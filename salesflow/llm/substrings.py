@@ -5,7 +5,7 @@ of every document are looked up among the anchors of all others.  ``WINDOW`` con
 anchor, so no shared passage of that length is missed.  Hits are then extended: the windows of ``WINDOW`` words around
 them are compared in full, and overlapping ones join to the longest passages shared with an earlier document.
 
-Documents are dealt into units of about ``UNIT_MB`` of text, in the order of their keys.  A unit sends each of its
+Documents are dealt into units of about ``UNIT_BYTES`` of text, in the order of their keys.  A unit sends each of its
 distinct hashes once, packed into arrays, to the bucket that the hash belongs to, and gets one bit back for each.
 So nothing is made for pairs of documents, and a passage in a million documents costs each unit one entry.
 """
@@ -28,8 +28,8 @@ from salesflow.llm.textarrays import covered, find_words, hashed_texts, join_wor
 WINDOW = 13
 #: The longest anchors of which each window holds a whole one.
 BLOCK = (WINDOW + 1) // 2
-UNIT_MB = 6
-BUCKET_MB = 16
+UNIT_BYTES = 6_000_000
+BUCKET_BYTES = 16_000_000
 
 SENT = "bucket int, unit int, hashes binary"
 ANSWERED = "unit int, step int, bucket int, bits binary"
@@ -153,9 +153,9 @@ def drop_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "te
     words.  Rows that share a key are one document: they don't lose passages to each other.  A document without a key
     comes after all others.
     """
-    size = tables.text_megabytes(docs, text)
-    units = _units(docs, key, text, 1 + size // UNIT_MB)
-    bits = (size // BUCKET_MB).bit_length()
+    size = tables.text_size(docs, text)
+    units = _units(docs, key, text, 1 + size // UNIT_BYTES)
+    bits = (size // BUCKET_BYTES).bit_length()
     grouped = units.groupBy("unit")
 
     def anchors(number: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:

@@ -30,9 +30,9 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def text_megabytes(df: DataFrame, column: str = "text") -> int:
-    """The size of a text column, which decides over how many groups a job spreads its work."""
-    return int((df.agg(F.sum(F.octet_length(column))).first()[0] or 0) // 1_000_000)
+def text_size(df: DataFrame, column: str = "text") -> int:
+    """The bytes of a text column, which decides over how many groups a job spreads its work."""
+    return int((df.agg(F.sum(F.octet_length(column))).first()[0] or 0))
 
 
 def annotated(
