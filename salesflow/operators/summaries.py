@@ -183,7 +183,3 @@ def unmatched_sales(sales: DataFrame, product_keys: DataFrame, employee_keys: Da
     reason = F.when(p_ok, F.lit("employee")).when(e_ok, F.lit("product")).otherwise(F.lit("both"))
     cols = [c for c in sales.columns]
     return df.where(~(p_ok & e_ok)).select(*cols, reason.alias("reason"))
-
-
-def sales_columns(df: DataFrame) -> list[str]:
-    return [c for c in SALES_COLUMNS if c in df.columns]

@@ -18,17 +18,16 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesflow.functions.codes import product_code
 from salesflow.functions.dates import format_row_date, parse_text_date
-from salesflow.operators.sampling import dense_index, index_ranges, pick_rows, uniform, uniform_int
+from salesflow.operators.sampling import BUCKET_ROWS, dense_index, index_ranges, pick_rows, uniform, uniform_int
 from salesflow.plans.archive import category_bounds_of, read_bounds_snapshot
 from salesflow.schemas import ARCHIVE_SCHEMA, CHANNEL_CODES, EMPLOYEE_SCHEMA, PRODUCT_SCHEMA
-from salesflow.session import checkpoint_root, work_dir
+from salesflow.session import checkpoint_root, is_complete, work_dir
 from salesflow.sinks.files import read_csv, write_csv, write_daily_chunks
 from salesflow.sinks.jdbc import write_jdbc_append
 from salesflow.sources.tables import fit_for_broadcast, read_table
@@ -100,7 +99,7 @@ def expand(
     total = drawn_cols.count()
     if total == 0:
         raise ValueError("the original sales table is empty")
-    ranges = index_ranges(drawn_cols)
+    ranges = index_ranges(drawn_cols, buckets=max(16, total // BUCKET_ROWS))
 
     def day_of(day_no):
         return F.date_add(F.lit(start), day_no.cast("int"))
@@ -127,10 +126,9 @@ def expand(
         .join(bounds.select("Prod_Cat_ID").distinct(), "Prod_Cat_ID", "left_semi")
     )
     staff = employees.select(F.col("Employee_ID").cast("bigint").alias("Employee_ID")).distinct()
-    small = fit_for_broadcast({"products": eligible, "employees": staff})
-    product_index = dense_index(eligible, small=small["products"]).persist()
+    product_index = dense_index(eligible).persist()
     n_products = product_index.count()
-    emp_index = dense_index(staff, small=small["employees"]).persist()
+    emp_index = dense_index(staff).persist()
     n_employees = emp_index.count()
     if n_products == 0 or n_employees == 0:
         raise ValueError("no product with bounds, or no employee, to draw from")
@@ -195,17 +193,16 @@ def expand(
 
 
 def snapshot_tables(spark: SparkSession, root: str, snapshot_dir: str) -> dict[str, DataFrame]:
-    """Products, employees and original sales from CSV snapshots when all three exist.
+    """Products, employees and original sales from CSV snapshots when all three are complete.
 
     Otherwise all three are read from the source tables and saved as
     snapshots first, so later runs do not touch the database again.
     """
     schemas = {"products": PRODUCT_SCHEMA, "employees": EMPLOYEE_SCHEMA, "sale_archive": ARCHIVE_SCHEMA}
     paths = {name: f"{snapshot_dir.rstrip('/')}/{name}" for name in schemas}
-    try:
+    if all(is_complete(spark, path) for path in paths.values()):
         return {name: read_csv(spark, paths[name], schemas[name]) for name in schemas}
-    except AnalysisException:
-        log.info("snapshots missing in %s; reading the source tables", snapshot_dir)
+    log.info("no complete snapshots in %s; reading the source tables", snapshot_dir)
     for name, schema in schemas.items():
         source = read_table(spark, root, name).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
         write_csv(source, paths[name])
@@ -284,10 +281,10 @@ FROM p WHERE file_day IS NOT NULL
 
 
 def _draw_sql(parts: str) -> str:
-    """DuckDB text of a draw in [0, 1): the first 8 hex digits of md5('42|' || parts) / 2**32."""
+    """DuckDB text of a draw in [0, 1): the first 13 hex digits of md5('42|' || parts) / 2**52."""
     return (
-        "CAST(CAST('0x' || substr(md5(concat_ws('|', '42', " + parts + ")), 1, 8) AS BIGINT) AS DOUBLE)"
-        " / CAST(4294967296 AS DOUBLE)"
+        "CAST(CAST('0x' || substr(md5(concat_ws('|', '42', " + parts + ")), 1, 13) AS BIGINT) AS DOUBLE)"
+        " / CAST(4503599627370496 AS DOUBLE)"
     )
 
 

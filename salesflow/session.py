@@ -42,6 +42,12 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{root}/salesflow-work/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a folder that Spark writes was written to the end, which leaves a ``_SUCCESS`` file."""
+    mark = spark._jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/_SUCCESS")
+    return mark.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(mark)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so a path can be handed to non-Hadoop code (such as Derby)."""
     if path.startswith("file://"):
@@ -51,12 +57,6 @@ def local_path(path: str) -> str:
     return path
 
 
-def ensure_local_dir(path: str) -> str:
-    p = local_path(path)
-    os.makedirs(p, exist_ok=True)
-    return p
-
-
 def embedded_database_url(spark: SparkSession, name: str = "db") -> str:
     """A JDBC URL of a new embedded Derby database under the checkpoint root.
 

@@ -51,12 +51,12 @@ class TableRef:
                 return None
             raise
 
-    def read(self, spark: SparkSession, merge_schema: bool = False) -> DataFrame | None:
+    def read(self, spark: SparkSession, merge_schema: bool = True) -> DataFrame | None:
         """The table's rows, or None when it does not exist yet.
 
-        A Parquet table is read with one file's columns; ``merge_schema`` reads
-        every file footer to take the union of the loads' columns instead, for
-        a table that loads of different report versions wrote into.
+        A Parquet table has the columns of all its loads, which may be of
+        different report versions.  A table known to hold one version only can
+        be read without ``merge_schema``, which saves reading all file footers.
         """
         if self.is_jdbc:
             if not table_exists(spark, self.url, self.name, self.properties):

@@ -7,6 +7,7 @@ parallel by passing ``partitionColumn``, ``lowerBound``, ``upperBound`` and
 
 from __future__ import annotations
 
+from py4j.java_gateway import is_instance_of
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,12 +47,26 @@ def table_exists(spark: SparkSession, url: str, table: str, properties: dict | N
     try:
         scan_jdbc_query(spark, url, f"SELECT * FROM {table} WHERE 1 = 0", properties).schema
         return True
-    except Exception as err:  # the driver reports a missing table as an SQL error
-        if "does not exist" in str(err).lower() or "not found" in str(err).lower() or "42X05" in str(err):
+    except Exception as err:
+        if sql_state(spark, err) in ABSENT_TABLE_STATES:
             return False
         raise
 
 
+# SQLSTATE of a missing table: MariaDB and MySQL, PostgreSQL, Derby.
+ABSENT_TABLE_STATES = {"42S02", "42P01", "42X05"}
+
+
+def sql_state(spark: SparkSession, err: BaseException) -> str | None:
+    """The SQLSTATE that the database gave for a failed statement, or None for any other error."""
+    java = getattr(err, "java_exception", None) or getattr(err, "_origin", None)
+    while java is not None:
+        if is_instance_of(spark.sparkContext._gateway, java, "java.sql.SQLException"):
+            return java.getSQLState()
+        java = java.getCause()
+    return None
+
+
 # Catalog queries per database family: (query, schema column, table column).
 CATALOG_QUERIES = {
     "derby": (

@@ -37,11 +37,6 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return reader.parquet(table_path(root, name))
 
 
-def has_at_most(df: DataFrame, n: int) -> bool:
-    """True when ``df`` has at most ``n`` rows; scans no more than n + 1 rows."""
-    return df.limit(n + 1).count() <= n
-
-
 def _value_bytes(df: DataFrame) -> F.Column:
     """Bytes of one row's values as text, plus eight per column: an upper-bound style size estimate."""
     widths = [F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)) for c in df.columns]
@@ -53,11 +48,10 @@ def fit_for_broadcast(
 ) -> dict[str, bool]:
     """Which tables are proven small: at most ``max_rows`` rows and ``max_bytes`` of values.
 
-    All tables are measured in one job, and no table is read past
-    ``max_rows + 1`` rows.
+    All tables are measured in one job; each task sends one count and one sum.
     """
     parts = [
-        df.limit(max_rows + 1).agg(
+        df.agg(
             F.lit(name).alias("name"),
             F.count(F.lit(1)).alias("n"),
             F.coalesce(F.sum(_value_bytes(df)), F.lit(0)).cast("bigint").alias("bytes"),

@@ -5,9 +5,16 @@ from __future__ import annotations
 import json
 
 import pytest
-from conftest import assert_same_rows, duckdb_rows
+from result_compare import assert_same_rows, duckdb_rows
 
+from salesflow.functions.json import is_json_object
 from salesflow.plans import exports, messages
+from salesflow.plans.expansion import snapshot_tables
+from salesflow.plans.exports import infer_text_schema
+from salesflow.plans.messages import stream_json_topic
+from salesflow.session import embedded_database_url
+from salesflow.sources.jdbc import table_exists
+from salesflow.streaming.sales_report import stream_sales_report
 
 CASES = [
     ("export_us_airports_csv", exports.export_us_airports_csv, exports.US_AIRPORTS_SQL),
@@ -72,3 +79,36 @@ def test_topic_consumer_restart_rereads_nothing(spark, sf001):
     rows = spark.read.parquet(f"{base}/rows").count()
     _, want = duckdb_rows(sf001, messages.STREAM_JSON_TOPIC_SQL)
     assert rows == len(want)
+
+
+def test_an_absent_table_is_known_by_its_sql_state(spark):
+    url = embedded_database_url(spark, "absent")
+    assert not table_exists(spark, url, "nowhere")
+    spark.createDataFrame([(1,)], "a int").write.jdbc(url, "somewhere")
+    assert table_exists(spark, url, "somewhere")
+
+
+def test_only_text_that_is_one_json_object_is_decoded(spark):
+    texts = ['{"a":1}', ' {"a":1} ', '{"a":1} {"a":2}', '{"a":1}garbage', '{"a":1},{"a":2}', '{"a"', "null", "", None, '[{"a":1}]']
+    df = spark.createDataFrame([(t,) for t in texts], "t string").select(is_json_object("t").alias("ok"))
+    assert [bool(r.ok) for r in df.collect()] == [True, True] + [False] * 8
+
+
+def test_all_json_keys_become_fields(spark):
+    objects = spark.range(1200).selectExpr("concat('{\"k', id, '\": 1}') AS obj")
+    assert len(infer_text_schema(objects, always=["k3"])) == 1200
+
+
+def test_streams_read_datasets_of_part_files(spark, sf001, tmp_path):
+    for name in ("sale_records", "airport_messages"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    for name in ("products", "employees", "codes", "iso_subdivisions"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
+    assert stream_sales_report(spark, str(tmp_path)).count() == stream_sales_report(spark, sf001).count() > 0
+    assert stream_json_topic(spark, str(tmp_path)).count() == stream_json_topic(spark, sf001).count() > 0
+
+
+def test_an_interrupted_snapshot_is_made_again(spark, sf001, tmp_path):
+    for name in ("products", "employees", "sale_archive"):
+        (tmp_path / name / "_temporary").mkdir(parents=True)
+    assert snapshot_tables(spark, sf001, str(tmp_path))["products"].count() > 0

@@ -9,7 +9,7 @@ import tempfile
 from collections import Counter
 
 import pytest
-from conftest import assert_same_rows, duckdb_rows
+from result_compare import assert_same_rows, duckdb_rows
 from pyspark.sql import functions as F
 
 from salesflow.plans import archive, dimensions, expansion
@@ -121,15 +121,14 @@ def test_chunks_split_a_hot_day_into_exact_files(spark):
     assert max(sizes) <= 7 and sum(sizes) == 1037
 
 
-def test_small_and_bucketed_numbering_agree(spark, sf001):
+def test_numbering_does_not_depend_on_the_buckets(spark, sf001):
     from salesflow.operators.sampling import dense_index, index_ranges
 
     products = read_table(spark, sf001, "products").select("Product_ID", "Prod_Cat_ID")
-    small = {r["Product_ID"]: r["idx"] for r in dense_index(products, small=True).collect()}
-    bucketed = {r["Product_ID"]: r["idx"] for r in dense_index(products).collect()}
+    numbered = {r["Product_ID"]: r["idx"] for r in dense_index(products).collect()}
     few = {r["Product_ID"]: r["start"] for r in index_ranges(products, buckets=3).collect()}
-    assert small == bucketed == few
-    assert sorted(small.values()) == list(range(len(small)))
+    assert numbered == few
+    assert sorted(numbered.values()) == list(range(len(numbered)))
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])

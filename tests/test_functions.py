@@ -92,15 +92,6 @@ def test_json_lines_split_into_objects(spark):
     assert sorted(tuple(r) for r in recs) == [("A", "824", None), ("B", None, None), ("C", None, None), ("E", None, " spaced ")]
 
 
-def test_relational_helpers(spark):
-    from salesflow.operators.relational import filter_expression, is_empty, limit_rows, row_count
-
-    df = spark.createDataFrame([(3, "c"), (1, "a"), (2, None)], "k int, v string")
-    assert row_count(filter_expression(df, "k >= 2")) == 2
-    assert [r["k"] for r in limit_rows(df, 2, ["v"]).collect()] == [2, 1]
-    assert is_empty(df.where("k > 5")) and not is_empty(df)
-
-
 def test_json_encoding_keeps_nulls(spark):
     import json
 
