@@ -32,7 +32,7 @@ class Encoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs as many tasks as there are cores
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.keys, self.known = np.zeros(0, np.uint64), np.zeros(0, object)
+        self.keys, self.known, self.again = np.zeros(0, np.uint64), np.zeros(0, object), np.zeros(0, bool)
 
     @classmethod
     def of(cls, path: str) -> Encoder:
@@ -68,22 +68,27 @@ class Encoder:
         return starts, which, self._tokens(distinct, data, starts[first], ends[first])
 
     def _tokens(self, keys: np.ndarray, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        at = np.minimum(np.searchsorted(self.keys, keys), max(len(self.keys) - 1, 0))
-        new = np.flatnonzero(self.keys[at] != keys) if len(self.keys) else np.arange(len(keys))
         result = np.empty(len(keys), object)
+        new = np.ones(len(keys), bool)
         if len(self.keys):
+            at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+            new = self.keys[at] != keys
+            self.again[at[~new]] = True
             result[:] = self.known[at]
+        new = np.flatnonzero(new)
         texts = [data[a:b].tobytes().decode() for a, b in zip(starts[new].tolist(), ends[new].tolist(), strict=True)]
         made = np.empty(len(new), object)
         for k, x in enumerate(self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
             made[k] = np.array(x.ids, np.uint32)
         result[new] = made
-        if len(self.keys) + len(new) > REMEMBERED:
-            self.keys, self.known = keys, result
-        else:
-            merged = np.concatenate([self.keys, keys[new]])
-            order = np.argsort(merged)
-            self.keys, self.known = merged[order], np.concatenate([self.known, made])[order]
+        if len(self.keys) + len(new) > REMEMBERED:  # forget what no later batch has used
+            kept = self.again if self.again.sum() < REMEMBERED // 2 else np.zeros(len(self.keys), bool)
+            self.keys, self.known = self.keys[kept], self.known[kept]
+            self.again = np.zeros(len(self.keys), bool)
+        merged = np.concatenate([self.keys, keys[new]])
+        order = np.argsort(merged)
+        self.keys, self.known = merged[order], np.concatenate([self.known, made])[order]
+        self.again = np.concatenate([self.again, np.zeros(len(new), bool)])[order]
         return result
 
 

@@ -7,6 +7,7 @@ these and one more on either side, whose outer ends the edit can't move, and cor
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
 import numpy as np
@@ -26,10 +27,12 @@ UPDATED = COUNTED + ", n_edits long, n_encoded long"
 
 #: What stands in for personal data: e-mail addresses, telephone numbers, and addresses of machines.
 REDACTIONS = {
-    r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+": "[email]",
+    r"(?<![\w.+-])[\w.+-]++@[\w-]+(?:\.[\w-]+)+": "[email]",
     r"\+\d{1,3} \(\d{3}\) \d{3}-\d{4}": "[phone]",
     r"\b\d{1,3}(?:\.\d{1,3}){3}\b": "[address]",
 }
+#: Characters without one of which a text holds none of these.
+_HINT = re.compile("[@0-9]")
 _PERSONAL = regex.compile("|".join(f"({x})" for x in REDACTIONS))
 
 
@@ -161,6 +164,8 @@ def edit_documents(counted: DataFrame, tokenizer: str, find_edits: Callable[[str
 def redactions(text: str) -> list[tuple[int, int, str]]:
     """Edits that replace personal data in a text."""
     names = list(REDACTIONS.values())
+    if not _HINT.search(text):
+        return []
     return [(m.start(), m.end(), names[m.lastindex - 1]) for m in _PERSONAL.finditer(text)]
 
 
