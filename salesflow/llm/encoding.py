@@ -81,6 +81,8 @@ class Encoder:
         for k, x in enumerate(self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
             made[k] = np.array(x.ids, np.uint32)
         result[new] = made
+        if 100 * len(new) < len(self.keys):
+            return result  # too few to sort them in
         if len(self.keys) + len(new) > REMEMBERED:  # forget what no later batch has used
             kept = self.again if self.again.sum() < REMEMBERED // 2 else np.zeros(len(self.keys), bool)
             self.keys, self.known = self.keys[kept], self.known[kept]
