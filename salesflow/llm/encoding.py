@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import json
 import os
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from tokenizers import Tokenizer
 
 from salesflow.llm.textarrays import SPACED_WORD, Words, hash_words, text_bytes
@@ -13,14 +16,32 @@ from salesflow.llm.textarrays import SPACED_WORD, Words, hash_words, text_bytes
 #: Distinct chunks whose tokens a Python worker remembers.
 REMEMBERED = 500_000
 
+#: Where a byte-level tokenizer splits text before it merges bytes.
+SPLITS = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
+
 
 def default_tokenizer() -> str:
     """The byte-level tokenizer file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def load_tokenizer(path: str) -> tiktoken.Encoding:
+    """The byte-level tokenizer of a JSON file, without its special tokens: their strings in a text are ordinary text.
+
+    Such files write each byte as one visible character: printable Latin-1 as itself, the others from U+0100 on.
+    """
+    with open(path, encoding="utf-8") as file:
+        content = json.load(file)
+    special = {token["content"] for token in content["added_tokens"]}
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = sorted(set(range(256)) - set(printable))
+    byte = {chr(b): b for b in printable} | {chr(0x100 + k): b for k, b in enumerate(others)}
+    ranks = {bytes(byte[c] for c in token): n for token, n in content["model"]["vocab"].items() if token not in special}
+    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLITS, mergeable_ranks=ranks, special_tokens={})
+
+
 class Encoder:
-    """Tokens of whole batches of text; each distinct word of a batch is encoded once.
+    """Tokens of whole texts, and of the chunks that texts can be cut into; each distinct chunk is encoded once.
 
     A byte-level tokenizer never joins a word with the white space after it, so a text may be cut before white space
     that follows a visible character, encoded in parts and put together again.
@@ -29,9 +50,8 @@ class Encoder:
     _made: dict[str, Encoder] = {}
 
     def __init__(self, path: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs as many tasks as there are cores
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.path = path
+        self.fast = load_tokenizer(path)
         self.keys, self.known, self.again = np.zeros(0, np.uint64), np.zeros(0, object), np.zeros(0, bool)
 
     @classmethod
@@ -40,18 +60,24 @@ class Encoder:
             cls._made[path] = cls(path)
         return cls._made[path]
 
+    @cached_property
+    def patient(self) -> Tokenizer:
+        """The same tokenizer, slower, for what the fast one can't split."""
+        tokenizer = Tokenizer.from_file(self.path)
+        tokenizer.encode_special_tokens = True
+        return tokenizer
+
+    def ids(self, text: str) -> np.ndarray:
+        """The token ids of one text."""
+        try:
+            return self.fast.encode_to_numpy(text)
+        except ValueError:  # about a million white space characters in a row
+            return np.array(self.patient.encode(text, add_special_tokens=False).ids, np.uint32)
+
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The token ids of all texts in one array, and where each text's begin (one more offset than texts)."""
-        data, offsets = text_bytes(column)
-        starts, which, ids = self.chunks(data, offsets)
-        if not len(starts):
-            return np.zeros(0, np.uint32), np.zeros(len(offsets), np.int64)
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat, begin = np.concatenate(ids), np.cumsum(sizes) - sizes
-        number = sizes[which]
-        at = np.cumsum(number) - number
-        tokens = flat[np.arange(int(number.sum())) + np.repeat(begin[which] - at, number)]
-        return tokens, np.append(at, len(tokens))[np.searchsorted(starts, offsets)]
+        ids = [self.ids(text or "") for text in column.to_pylist()]
+        return np.concatenate([np.zeros(0, np.uint32), *ids]), np.cumsum([0, *map(len, ids)])
 
     def chunks(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Where the texts can be cut, which distinct chunk follows each cut, and the token ids of these."""
@@ -78,8 +104,8 @@ class Encoder:
         new = np.flatnonzero(new)
         texts = [data[a:b].tobytes().decode() for a, b in zip(starts[new].tolist(), ends[new].tolist(), strict=True)]
         made = np.empty(len(new), object)
-        for k, x in enumerate(self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-            made[k] = np.array(x.ids, np.uint32)
+        for k, text in enumerate(texts):
+            made[k] = self.ids(text)
         result[new] = made
         if 100 * len(new) < len(self.keys):
             return result  # too few to sort them in

@@ -13,7 +13,7 @@ import pytest
 from tokenizers import Tokenizer
 from xxhash import xxh64_intdigest
 
-from salesflow.llm import benchmarks, licenses, lines, packing, pages, quality, simhash, substrings, tokencounts, urls
+from salesflow.llm import benchmarks, encoding, licenses, lines, packing, pages, quality, simhash, substrings, tokencounts, urls
 
 FOLD = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 SCHEMA = "doc_id long, text string, lang string, N_Words string, extra int"
@@ -149,6 +149,13 @@ def test_pieces_hold_all_tokens_and_fill_their_sequences(docs, texts, tokenizer)
     assert len(sequences) <= 1.02 * sum(r.length for r in found) / 100 + 1
 
 
+def test_token_ids_of_unusual_texts(tokenizer):
+    model = Tokenizer.from_file(tokenizer)
+    model.encode_special_tokens = True
+    for text in ["", " " * 1_000_000 + "x", "a" * 100_000, "<|endoftext|> it's 'S\x00\x85 \u3000 x \r\n ", "0123 =-" * 999]:
+        assert encoding.Encoder.of(tokenizer).ids(text).tolist() == model.encode(text, add_special_tokens=False).ids
+
+
 def test_counts_after_edits_are_those_of_the_edited_text(docs, texts, tokenizer):
     model = Tokenizer.from_file(tokenizer)
     edits = lambda text: [(m.start(), m.end(), "X y") for m in re.finditer(r"\w\s|ab|c\Z", text)][:50]
