@@ -89,10 +89,13 @@ def run_report_load(
     return counts
 
 
-def log_counts_per_date(report_rows: DataFrame, logger: logging.Logger = log) -> None:
-    """Log report rows per sale date.  The output has one row per calendar day, so it is small."""
-    for row in summaries.daily_counts(report_rows).toLocalIterator():
+def log_counts_per_date(report_rows: DataFrame, logger: logging.Logger = log) -> int:
+    """Log report rows per sale date and return their total.  One row per calendar day, so the output is small."""
+    total = 0
+    for row in summaries.daily_counts(report_rows).collect():
         logger.info("Sale_Date %s: %d rows", row["Sale_Date"], row["count"])
+        total += row["count"]
+    return total
 
 
 def daily_counts(spark: SparkSession, root: str) -> DataFrame:

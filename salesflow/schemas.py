@@ -197,3 +197,5 @@ TABLE_SCHEMAS = {
         "documents array<struct<title:string,authors:array<string>,publisher:string,isbn:string,price:int,datetime:string>>"
     ),
 }
+# The files and lines of a later delivery have the same columns.
+TABLE_SCHEMAS |= {"later_records": TABLE_SCHEMAS["sale_records"], "later_files": TABLE_SCHEMAS["landed_files"]}

@@ -33,11 +33,15 @@ def load_key(*parts: str) -> str:
 
 @dataclass
 class TableRef:
-    """A table: a JDBC table when ``url`` is set, otherwise a Parquet folder at ``name``."""
+    """A table: a JDBC table when ``url`` is set, otherwise a Parquet folder at ``name``.
+
+    An ``append_only`` Parquet table keeps the rows of every attempt of a load, as a JDBC table does.
+    """
 
     name: str
     url: str | None = None
     properties: dict = field(default_factory=dict)
+    append_only: bool = False
 
     @property
     def is_jdbc(self) -> bool:
@@ -51,35 +55,34 @@ class TableRef:
                 return None
             raise
 
-    def read(self, spark: SparkSession, merge_schema: bool = True) -> DataFrame | None:
+    def read(self, spark: SparkSession, merge_schema: bool = True, with_load: bool = False) -> DataFrame | None:
         """The table's rows, or None when it does not exist yet.
 
         A Parquet table has the columns of all its loads, which may be of
         different report versions.  A table known to hold one version only can
         be read without ``merge_schema``, which saves reading all file footers.
+        ``with_load`` keeps the column that names each row's load.
         """
         if self.is_jdbc:
             if not table_exists(spark, self.url, self.name, self.properties):
                 return None
             return scan_jdbc_table(spark, self.url, self.name, self.properties)
         df = self._read_folder(spark, merge_schema)
-        return None if df is None else df.drop(LOAD_COLUMN)
+        return df if df is None or with_load else df.drop(LOAD_COLUMN)
 
     def append(self, df: DataFrame, load_id: str | None = None) -> None:
         """Write ``df`` as one load.  With the same ``load_id`` again, a Parquet table's earlier copy is replaced."""
         if self.is_jdbc:
             write_jdbc_append(df, self.url, self.name, self.properties)
             return
-        lid = load_id or f"a{uuid.uuid4().hex}"
+        lid = load_id if load_id and not self.append_only else f"a{uuid.uuid4().hex}"
         df.write.mode("overwrite").parquet(f"{self.name.rstrip('/')}/{LOAD_COLUMN}={lid}")
 
-    def latest(self, spark: SparkSession, column: str = "Sale_Date", excluding_load: str | None = None):
+    def latest(self, spark: SparkSession, column: str = "Sale_Date"):
         """The greatest non-NULL value of ``column``, or None for an absent or empty table.
 
         A JDBC table computes the maximum in the database and returns one row;
         a Parquet table aggregates in Spark, reading only that column.
-        ``excluding_load`` leaves one load's rows out, so a rerun of that load
-        sees the table as it was before its first attempt.
         """
         if self.is_jdbc:
             if not table_exists(spark, self.url, self.name, self.properties):
@@ -91,8 +94,6 @@ class TableRef:
             df = self._read_folder(spark)
             if df is None:
                 return None
-            if excluding_load is not None and LOAD_COLUMN in df.columns:
-                df = df.where(F.col(LOAD_COLUMN) != excluding_load)
             value = df.agg(F.max(column)).first()[0]
         if isinstance(value, dt.datetime):
             value = value.date()

@@ -15,6 +15,8 @@ TABLES = [
     "sale_archive",
     "landed_files",
     "file_ledger",
+    "later_files",
+    "later_records",
     "airport_lines",
     "airport_messages",
     "book_responses",
