@@ -11,10 +11,11 @@ version        manufacturer/vendor/branch  selling cost        ISO  lineage
 ``FLAGSHIP``   names                       cost × qty + exp.   yes  yes
 =============  ==========================  ==================  ===  =======
 
-All joins are equi-joins to small dimensions.  Each dimension side is
-broadcast when its size was checked (see :class:`~salesflow.sources.tables.Dimensions`),
-so the sales side is never shuffled and one hot product or employee cannot
-create a straggler task: every join runs map-side in one pipelined stage.
+A sales line meets three tables: products and employees, whose codes are already
+resolved to names (see :class:`~salesflow.sources.tables.Dimensions`), and the
+names of channels.  Each is broadcast when its size was checked, so the sales
+side is never shuffled and one hot product or employee cannot create a straggler
+task; a larger one is joined with salted keys.
 """
 
 from __future__ import annotations
@@ -24,11 +25,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesflow.functions.codes import parent_code
 from salesflow.functions.dates import file_name
 from salesflow.functions.money import profit, total_cost_price, total_selling_cost
 from salesflow.schemas import BASIC_REPORT_COLUMNS, ISO_REPORT_COLUMNS, LINEAGE_REPORT_COLUMNS
-from salesflow.sources.tables import Dimensions
+from salesflow.sources.tables import Dimensions, add_code_name
 
 
 @dataclass(frozen=True)
@@ -51,57 +51,14 @@ LINEAGE = ReportVersion(resolve_names=False, cost_in_selling_cost=False, iso=Tru
 FLAGSHIP = ReportVersion(resolve_names=True, cost_in_selling_cost=True, iso=True, lineage=True)
 
 
-# Number of salts spreading one key's sales over tasks when a dimension is too large to broadcast.
-SALTS = 32
-
-
-def salted_inner_join(fact: DataFrame, dim: DataFrame, key: str, salts: int = SALTS) -> DataFrame:
-    """Inner equi-join on ``key`` that spreads every key's fact rows over ``salts`` tasks.
-
-    Each fact row gets a salt from a hash of its own values (deterministic, so a
-    retried task sends rows to the same place) and the dimension is replicated
-    once per salt; a key holding a third of the facts is then split ``salts``
-    ways instead of landing in one task.
-    """
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in fact.columns]), F.lit(salts))
-    salted_fact = fact.withColumn("__salt", salt)
-    salted_dim = dim.withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)).cast("array<bigint>")))
-    return salted_fact.join(salted_dim, [key, "__salt"], "inner").drop("__salt")
-
-
-def match_sales(sales: DataFrame, dims: Dimensions) -> DataFrame:
+def match_sales(sales: DataFrame, dims: Dimensions, employees: str = "employees") -> DataFrame:
     """Attach product and salesperson; drop lines whose product or employee is unknown or NULL.
 
     Keys compare exactly (case and spaces matter).  Both sides are keyed, so a
-    line is kept at most once and repeated lines stay repeated.  A dimension
-    proven small is broadcast; a larger one is joined with salted keys.
-    """
-    df = sales
-    for name, key in (("products", "Product_ID"), ("employees", "Employee_ID")):
-        if dims.broadcast.get(name):
-            df = df.join(F.broadcast(getattr(dims, name)), key, "inner")
-        else:
-            df = salted_inner_join(df, getattr(dims, name), key)
-    return df
-
-
-def lookup_name(df: DataFrame, dims: Dimensions, key: Column, name: str) -> DataFrame:
-    """Left-join the code table on ``key`` and add its name as column ``name`` (NULL when absent).
-
-    Every lookup joins the same code table under its own alias, so the plan
-    broadcasts the code table once and reuses that exchange for each lookup.
+    line is kept at most once and repeated lines stay repeated; with
+    ``regional_employees`` it is kept once per ISO subdivision of the region.
     """
-    alias = f"__codes_{name}"
-    codes = dims.side("codes").alias(alias)
-    joined = df.join(codes, key == F.col(f"{alias}.Code"), "left")
-    return joined.select(*[F.col(f"`{c}`") for c in df.columns], F.col(f"{alias}.CDNM").alias(name))
-
-
-def lookup_iso(df: DataFrame, dims: Dimensions, branch: Column) -> DataFrame:
-    """Left-join the ISO subdivisions of the branch's region; one row per matching subdivision."""
-    return df.join(dims.side("iso"), parent_code(branch) == F.col("iso_region_code"), "left").drop(
-        "iso_region_code"
-    )
+    return dims.join(dims.join(sales, "products", "Product_ID"), employees, "Employee_ID")
 
 
 def enrich_sales(
@@ -118,23 +75,9 @@ def enrich_sales(
     ``processed_time`` defaults to the current timestamp, one value per query
     or micro-batch; pass a literal for repeatable output.
     """
-    df = match_sales(sales, dims)
-    df = lookup_name(df, dims, parent_code(F.col("Prod_Cat_ID")), "Product_Category")
-    df = lookup_name(df, dims, F.col("Prod_Cat_ID"), "Product_Subcategory")
-    if version.resolve_names:
-        df = lookup_name(df, dims, F.col("Manufacturer_ID"), "Manufacturer")
-        df = lookup_name(df, dims, F.col("Vendor_ID"), "Vendor")
-        df = lookup_name(df, dims, F.col("Branch_CD"), "Sales_Branch")
-    else:
-        df = (
-            df.withColumn("Manufacturer", F.col("Manufacturer_ID"))
-            .withColumn("Vendor", F.col("Vendor_ID"))
-            .withColumn("Sales_Branch", F.col("Branch_CD"))
-        )
-    df = lookup_name(df, dims, parent_code(F.col("Branch_CD")), "Sales_Region")
-    df = lookup_name(df, dims, F.col("Channel_CD"), "Sales_Channel")
-    if version.iso:
-        df = lookup_iso(df, dims, F.col("Branch_CD"))
+    df = match_sales(sales, dims, "regional_employees" if version.iso else "employees")
+    df = add_code_name(df, dims.codes, dims.broadcast["codes"], F.col("Channel_CD"), "Sales_Channel")
+    named = version.resolve_names
 
     cost, qty, exp, rev = "Cost_Price_per_Unit", "Quantity_Sold", "Selling_Expenses", "Sales_Revenue"
     values = {
@@ -144,8 +87,8 @@ def enrich_sales(
         "Product_Category": F.col("Product_Category"),
         "Product_Subcategory": F.col("Product_Subcategory"),
         "Product_ID": F.col("Product_ID"),
-        "Manufacturer": F.col("Manufacturer"),
-        "Vendor": F.col("Vendor"),
+        "Manufacturer": F.col("Manufacturer" if named else "Manufacturer_ID"),
+        "Vendor": F.col("Vendor" if named else "Vendor_ID"),
         "Customer_ID": F.col("Customer_ID"),
         "List_Price": F.col(rev).cast("bigint"),
         "Quantity_Sold": F.col(qty).cast("bigint"),
@@ -156,7 +99,7 @@ def enrich_sales(
         "Total_Selling_Cost": total_selling_cost(cost, qty, exp, include_cost=version.cost_in_selling_cost),
         "Profit": profit(rev, cost, qty, exp),
         "Salesperson": F.col("Employee_NM"),
-        "Sales_Branch": F.col("Sales_Branch"),
+        "Sales_Branch": F.col("Sales_Branch" if named else "Branch_CD"),
         "Sales_Region": F.col("Sales_Region"),
         "Sales_Channel": F.col("Sales_Channel"),
     }

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from salesflow.functions.dates import file_name, file_name_time, month_start
 from salesflow.schemas import SALES_COLUMNS
+from salesflow.sources.tables import Dimensions, join_keyed
 
 
 def daily_counts(report: DataFrame) -> DataFrame:
@@ -167,17 +168,12 @@ def late_rows_by_file(sales: DataFrame) -> DataFrame:
     )
 
 
-def unmatched_sales(sales: DataFrame, product_keys: DataFrame, employee_keys: DataFrame) -> DataFrame:
-    """Sales lines the report's inner joins drop, with ``reason`` product, employee or both.
-
-    ``product_keys`` and ``employee_keys`` are one-column key tables (already
-    distinct and marked for broadcast when small).
-    """
-    pk = product_keys.select(F.col("Product_ID").alias("__pk"), F.lit(True).alias("__p_ok"))
-    ek = employee_keys.select(F.col("Employee_ID").alias("__ek"), F.lit(True).alias("__e_ok"))
-    df = sales.join(pk, sales["Product_ID"] == F.col("__pk"), "left").join(
-        ek, sales["Employee_ID"] == F.col("__ek"), "left"
-    )
+def unmatched_sales(sales: DataFrame, dims: Dimensions) -> DataFrame:
+    """Sales lines the report's inner joins drop, with ``reason`` product, employee or both."""
+    products = dims.products.select(F.col("Product_ID").alias("__pk"), F.lit(True).alias("__p_ok"))
+    employees = dims.employees.select(F.col("Employee_ID").alias("__ek"), F.lit(True).alias("__e_ok"))
+    df = join_keyed(sales, products, F.col("Product_ID"), "__pk", dims.broadcast["products"])
+    df = join_keyed(df, employees, F.col("Employee_ID"), "__ek", dims.broadcast["employees"])
     p_ok = F.col("__p_ok").isNotNull()
     e_ok = F.col("__e_ok").isNotNull()
     reason = F.when(p_ok, F.lit("employee")).when(e_ok, F.lit("product")).otherwise(F.lit("both"))

@@ -12,7 +12,7 @@ from salesflow.schemas import CATEGORY_BOUNDS_SCHEMA, SALES_COLUMNS
 from salesflow.sinks.files import write_csv
 from salesflow.session import work_dir
 from salesflow.sources.files import scan_csv
-from salesflow.sources.tables import checked_broadcast, read_table
+from salesflow.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
@@ -53,20 +53,17 @@ def parse_archive_sales(spark: SparkSession, root: str, quarantine_path: str | N
 def category_bounds_of(archive: DataFrame, products: DataFrame) -> DataFrame:
     """Per subcategory with matched sales: min and max revenue, unit cost and expenses, as BIGINT.
 
-    The product side is small and broadcast; the aggregation combines map-side
-    first, so a subcategory holding a large share of the sales is no straggler.
+    The sales are first reduced to one row per product, map-side before the shuffle, so neither a product nor a
+    subcategory that holds a large share of the sales is a straggler, however large the product table.
     """
-    prod = checked_broadcast(products.select("Product_ID", "Prod_Cat_ID").dropDuplicates(["Product_ID"]))
-    joined = archive.select("Product_ID", "Sales_Revenue", "Cost_Price_per_Unit", "Selling_Expenses").join(
-        prod, "Product_ID", "inner"
-    )
-    return joined.groupBy("Prod_Cat_ID").agg(
-        F.min("Sales_Revenue").cast("bigint").alias("Sales_Revenue_Min"),
-        F.max("Sales_Revenue").cast("bigint").alias("Sales_Revenue_Max"),
-        F.min("Cost_Price_per_Unit").cast("bigint").alias("Cost_Price_Min"),
-        F.max("Cost_Price_per_Unit").cast("bigint").alias("Cost_Price_Max"),
-        F.min("Selling_Expenses").cast("bigint").alias("Selling_Expenses_Min"),
-        F.max("Selling_Expenses").cast("bigint").alias("Selling_Expenses_Max"),
+    names = {"Sales_Revenue": "Sales_Revenue", "Cost_Price": "Cost_Price_per_Unit", "Selling_Expenses": "Selling_Expenses"}
+    ends = {f"{name}_{end}": (f, column) for name, column in names.items() for end, f in (("Min", F.min), ("Max", F.max))}
+    per_product = archive.groupBy("Product_ID").agg(*(f(column).alias(name) for name, (f, column) in ends.items()))
+    categories = products.select("Product_ID", "Prod_Cat_ID").dropDuplicates(["Product_ID"])
+    return (
+        per_product.join(categories, "Product_ID")
+        .groupBy("Prod_Cat_ID")
+        .agg(*(f(name).cast("bigint").alias(name) for name, (f, _) in ends.items()))
     )
 
 

@@ -5,19 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesflow.functions.codes import parent_code, product_code
-from salesflow.operators.enrich import lookup_iso, lookup_name
-from salesflow.sources.tables import read_table, shared_dimensions
+from salesflow.functions.codes import product_code
+from salesflow.sources.tables import add_branch_names, add_iso_code, add_product_names, read_table, shared_dimensions
 
 
 def product_dimension_names(spark: SparkSession, root: str) -> DataFrame:
     """Every product with its category, subcategory, manufacturer and vendor names (NULL when unknown)."""
     dims = shared_dimensions(spark, root)
     df = read_table(spark, root, "products").select("Product_ID", "Prod_Cat_ID", "Manufacturer_ID", "Vendor_ID")
-    df = lookup_name(df, dims, parent_code("Prod_Cat_ID"), "Product_Category")
-    df = lookup_name(df, dims, F.col("Prod_Cat_ID"), "Product_Subcategory")
-    df = lookup_name(df, dims, F.col("Manufacturer_ID"), "Manufacturer")
-    df = lookup_name(df, dims, F.col("Vendor_ID"), "Vendor")
+    df = add_product_names(df, dims.codes, dims.broadcast["codes"])
     return df.select("Product_ID", "Prod_Cat_ID", "Product_Category", "Product_Subcategory", "Manufacturer", "Vendor")
 
 
@@ -27,9 +23,8 @@ def employee_dimension_names(spark: SparkSession, root: str) -> DataFrame:
     df = read_table(spark, root, "employees").select(
         F.col("Employee_ID").cast("bigint").alias("Employee_ID"), "Employee_NM", "Branch_CD"
     )
-    df = lookup_name(df, dims, F.col("Branch_CD"), "Sales_Branch")
-    df = lookup_name(df, dims, parent_code("Branch_CD"), "Sales_Region")
-    df = lookup_iso(df, dims, F.col("Branch_CD"))
+    df = add_branch_names(df, dims.codes, dims.broadcast["codes"])
+    df = add_iso_code(df, dims.iso, dims.broadcast["iso"])
     return df.select(
         "Employee_ID",
         F.col("Employee_NM").alias("Salesperson"),

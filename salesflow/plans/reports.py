@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from salesflow.operators import summaries
 from salesflow.operators.checks import check_report_contract as check_contract
@@ -17,7 +18,7 @@ from salesflow.operators.checks import split_by_contract
 from salesflow.operators.enrich import BASIC, FLAGSHIP, ISO, LINEAGE, ReportVersion, drop_lineage, enrich_sales, match_sales
 from salesflow.session import work_dir
 from salesflow.sinks.tables import TableRef
-from salesflow.sources.tables import checked_broadcast, read_table, shared_dimensions
+from salesflow.sources.tables import read_table, shared_dimensions
 
 log = logging.getLogger(__name__)
 
@@ -72,19 +73,18 @@ def run_report_load(
     (with their violations) instead of failing the write; sales lines that the
     product or employee join drops go to ``quarantine_dir/unmatched`` with the
     reason.  The table receives the report without the source file name.
-    Returns the number of rows in each place.
+    Returns the number of rows that this load wrote to each place.
     """
     dims = shared_dimensions(spark, root)
     rows = enrich_sales(sale_records(spark, root), dims, FLAGSHIP, processed_time)
     clean, rejected = split_by_contract(drop_lineage(rows))
-    target.append(clean)
-    rejected.write.mode("append").parquet(f"{quarantine_dir}/rejected")
-    unmatched_sales(spark, root).write.mode("append").parquet(f"{quarantine_dir}/unmatched")
-    counts = {
-        "loaded": spark.read.parquet(target.name).count() if not target.is_jdbc else target.read(spark).count(),
-        "rejected": spark.read.parquet(f"{quarantine_dir}/rejected").count(),
-        "unmatched": spark.read.parquet(f"{quarantine_dir}/unmatched").count(),
-    }
+    parts = {"loaded": clean, "rejected": rejected, "unmatched": summaries.unmatched_sales(sale_records(spark, root), dims)}
+    seen = {name: Observation() for name in parts}  # rows are counted while they are written
+    parts = {name: part.observe(seen[name], F.count(F.lit(1)).alias("n")) for name, part in parts.items()}
+    target.append(parts["loaded"])
+    for name in ("rejected", "unmatched"):
+        parts[name].write.mode("append").parquet(f"{quarantine_dir}/{name}")
+    counts = {name: observation.get.get("n", 0) for name, observation in seen.items()}
     log.info("report load: %s", counts)
     return counts
 
@@ -136,9 +136,7 @@ def distinct_source_files(spark: SparkSession, root: str) -> DataFrame:
 def unmatched_sales(spark: SparkSession, root: str) -> DataFrame:
     """Sales lines the report drops, with the reason: unknown product, unknown employee, or both."""
     dims = shared_dimensions(spark, root)
-    product_keys = checked_broadcast(dims.products.select("Product_ID"))
-    employee_keys = checked_broadcast(dims.employees.select("Employee_ID"))
-    return summaries.unmatched_sales(sale_records(spark, root), product_keys, employee_keys)
+    return summaries.unmatched_sales(sale_records(spark, root), dims)
 
 
 def repeated_sale_rows(spark: SparkSession, root: str) -> DataFrame:

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import contextlib
+import datetime as dt
 import io
 import re
 
+from salesflow.operators.enrich import BASIC, enrich_sales
 from salesflow.plans import incremental, reports
+from salesflow.sources.tables import shared_dimensions
 
 
 def plan_text(df) -> str:
@@ -25,13 +28,14 @@ def test_enrichment_broadcasts_every_dimension(spark, sf001):
     text = plan_text(reports.enrich_sales_report(spark, sf001))
     assert "SortMergeJoin" not in text and "ShuffledHashJoin" not in text
     tree = text.split("\n\n")[0]
-    assert tree.count("BroadcastHashJoin") == 10
+    assert tree.split("Scan parquet")[0].count("BroadcastHashJoin") == 3  # above the scan of the sales lines
     fact = scan_of(text, "sale_records")
     assert "IsNotNull(Product_ID)" in fact and "IsNotNull(Employee_ID)" in fact
 
 
 def test_mark_filter_reaches_the_scan(spark, sf001):
-    fact = scan_of(plan_text(incremental.load_after_mark(spark, sf001)), "sale_records")
+    late = incremental.after_mark(reports.sale_records(spark, sf001), dt.date(2024, 4, 15))
+    fact = scan_of(plan_text(enrich_sales(late, shared_dimensions(spark, sf001), BASIC)), "sale_records")
     assert "GreaterThan(Sale_Date,2024-04-15)" in fact
 
 

@@ -56,15 +56,17 @@ def test_report_load_quarantines_what_the_table_cannot_take(spark, odd):
     assert counts["rejected"] == reports.check_report_contract(spark, odd).count()
     assert counts["unmatched"] == reports.unmatched_sales(spark, odd).count()
     assert "file_name" not in spark.read.parquet(f"{base}/report").columns
+    assert reports.run_report_load(spark, odd, TableRef(f"{base}/report"), f"{base}/quarantine") == counts
     assert counts["loaded"] + counts["unmatched"] + counts["rejected"] >= spark.read.parquet(f"{odd}/sale_records.parquet").count()
 
 
 def test_salted_joins_give_the_broadcast_result(spark, odd):
     from salesflow.operators.enrich import FLAGSHIP, enrich_sales
-    from salesflow.sources.tables import Dimensions, load_dimensions
+    from salesflow.sources.tables import load_dimensions
 
     dims = load_dimensions(spark, odd)
-    big = Dimensions(dims.products, dims.employees, dims.codes, dims.iso, {"codes": True, "iso": True})
+    big = load_dimensions(spark, odd, max_broadcast_rows=0)
+    assert not any(big.broadcast.values())
     sales = spark.read.parquet(f"{odd}/sale_records.parquet")
     cols = [c for c in enrich_sales(sales, dims, FLAGSHIP).columns if c != "Processed_Time"]
     fast = enrich_sales(sales, dims, FLAGSHIP).select(cols)
