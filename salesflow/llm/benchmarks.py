@@ -1,7 +1,8 @@
 """Benchmark decontamination: documents that hold a test item, copied or edited.
 
-Runs of three words that an item shares with a document and that few documents hold are the seeds.  Around each seed
-the item is aligned with the document by Smith-Waterman, which scores replaced, missing and added words.
+Runs of three words that an item shares with a document are the seeds.  Every copy that scores high enough has a number
+of them close together, which follows from the item's length.  Where a document has as many, the item is aligned with it
+by Smith-Waterman, which scores replaced, missing and added words.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from salesflow.llm import tables
-from salesflow.llm.textarrays import byte_set, find_words, hash_words, slices, text_bytes, whole_windows, window_hashes
+from salesflow.llm.textarrays import Words, byte_set, find_words, hash_words, slices, text_bytes, whole_windows, window_hashes
 
 #: Letters, digits and all that is not ASCII; marks between them don't count.
 PLAIN_WORD = byte_set(bytes(range(0x30, 0x3A)) + bytes(range(0x41, 0x5B)) + bytes(range(0x61, 0x7B)) + bytes(range(0x80, 0x100)))
@@ -33,6 +34,8 @@ GAP = 1
 BLOCK_BYTES = 8_000_000
 #: Table cells of alignments computed together.
 CELLS = 2_000_000
+#: Pairs of a seed in a text and in an item that are held at once; a single text may have more.
+PAIRS = 2_000_000
 
 FOUND = "score double, first_word long, last_word long"
 
@@ -73,28 +76,21 @@ def _hits(batch: pa.RecordBatch, text: str, seeds: np.ndarray):
     return hashes, words, hit, at[hit], np.searchsorted(seeds, windows[hit], "right")
 
 
-def rare_seeds(docs: DataFrame, items: Items, text: str) -> Items:
-    """Keep of each item the seeds that no more documents hold than its median seed: at least half, however common."""
-    shared = docs.sparkSession.sparkContext.broadcast(items.seeds)
+def _allowance(length: np.ndarray) -> np.ndarray:
+    """How many points a copy of an item of this many words may lose."""
+    return length - np.ceil(MIN_SCORE * length - 1e-9).astype(np.int64)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(shared.value), np.int64)
-        for batch in slices(batches, text):
-            _, words, hit, at, _ = _hits(batch, text, shared.value)
-            _, once = np.unique(words.rows[hit] * len(total) + at, return_index=True)
-            total += np.bincount(at[once], minlength=len(total))
-        held = np.flatnonzero(total)
-        yield pa.record_batch({"seed": held, "n": total[held]})
 
-    counts = docs.select(text).mapInArrow(count, "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n")).toArrow()
-    n = np.zeros(len(items.seeds), np.int64)
-    n[counts.column("seed").to_numpy()] = counts.column("n").to_numpy()
-    n = n[np.searchsorted(items.seeds, items.seeds)]  # equal seeds share the first one's count
-    order = np.lexsort((n, items.item))
-    size = np.bincount(items.item, minlength=len(items.ids))
-    median = n[order][np.minimum(np.cumsum(size) - size + size // 2, max(len(n) - 1, 0))] if len(n) else n
-    rare = n <= median[items.item] if len(n) else np.zeros(0, bool)
-    return items._replace(seeds=items.seeds[rare], item=items.item[rare], place=items.place[rare])
+def _candidates(row: np.ndarray, item: np.ndarray, begin: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """Which seeds are followed by as many others as every copy has, in the order of row, item and begin.
+
+    A lost point costs an item two seeds at most, and moves the later words by one place at most.
+    """
+    lost = _allowance(length)
+    others = np.maximum(length - SEED_WORDS + 1 - 2 * lost, 1) - 1
+    last = np.minimum(np.arange(len(row)) + others, max(len(row) - 1, 0))
+    enough = np.arange(len(row)) + others < len(row)
+    return np.flatnonzero(enough & (row[last] == row) & (item[last] == item) & (begin[last] - begin <= lost))
 
 
 def align(items: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -124,29 +120,47 @@ def align(items: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return best, first, last
 
 
+def _places(words: Words, hit: np.ndarray, low: np.ndarray, high: np.ndarray, items: Items) -> tuple[np.ndarray, ...]:
+    """Row, item and stretch of text of all that has to be aligned; a stretch is a fifth of the item's length."""
+    length = np.diff(items.first)
+    number = high - low
+    total = np.concatenate([[0], np.cumsum(number)])
+    ends = total[np.searchsorted(hit, words.first)]  # pairs up to each row
+    found, at = [], 0
+    while at < len(ends) - 1:
+        to = max(at + 1, int(np.searchsorted(ends, ends[at] + PAIRS, "right")) - 1)
+        own = slice(*np.searchsorted(hit, words.first[[at, to]]))
+        at = to
+        times = number[own]
+        seed = np.arange(int(times.sum())) + np.repeat(low[own] - (np.cumsum(times) - times), times)
+        place = np.repeat(hit[own], times)
+        row, item = words.rows[place], items.item[seed]
+        begin = place - items.place[seed]  # where the item would start in the text
+        order = np.lexsort((begin, item, row))
+        row, item, begin = row[order], item[order], begin[order]
+        near = _candidates(row, item, begin, length[item])
+        row, item, begin = row[near], item[near], begin[near]
+        found.append(np.unique(np.stack([row, item, begin // np.maximum(length[item] // 5, 1)]), axis=1))
+    row, item, stretch = np.concatenate(found, axis=1) if found else np.zeros((3, 0), np.int64)
+    return row, item, stretch
+
+
 def _copies(batch: pa.RecordBatch, text: str, items: Items) -> tuple[np.ndarray, ...]:
     """Row, item, score, first and last word of every copy in a batch; one for each row and item."""
     hashes, words, hit, low, high = _hits(batch, text, items.seeds)
-    number = high - low
-    seed = np.arange(int(number.sum())) + np.repeat(low - (np.cumsum(number) - number), number)
-    hit = np.repeat(hit, number)
-    row, item = words.rows[hit], items.item[seed]
+    row, item, stretch = _places(words, hit, low, high, items)
     length = np.diff(items.first)
-    begin = hit - items.place[seed]  # where the item would start in the text
-    # Seeds of one copy lie close together; each stretch of half an item's length is aligned once.
-    _, once = np.unique(np.stack([row, item, begin // np.maximum(length[item] // 2, 1)]), axis=1, return_index=True)
-    row, item, begin = row[once], item[once], begin[once]
+    step, lost = np.maximum(length // 5, 1), _allowance(length)
     order = np.argsort(length[item], kind="stable")
     found = []
     while len(order):
-        longest = length[item[order]]
-        width = 2 * longest + 8
+        width = (length + step + 2 * lost)[item[order]]  # all that a copy can reach from its stretch
         take = max(1, int(np.searchsorted(np.cumsum(width), CELLS // 8)))
         own, order = order[:take], order[take:]
-        size, width = int(longest[:take][-1]), int(width[:take][-1])
+        size, width = int(length[item[own]].max()), int(width[:take].max())
         at = np.arange(size)
         query = np.where(at < length[item[own]][:, None], _at(items.words, items.first[item[own]][:, None] + at), 0)
-        start = np.maximum(begin[own] - length[item[own]] // 2 - 4, words.first[row[own]])
+        start = np.maximum(stretch[own] * step[item[own]] - lost[item[own]], words.first[row[own]])
         place = start[:, None] + np.arange(width)
         target = np.where(place < words.first[row[own] + 1][:, None], _at(hashes, place), 1)
         score, first, last = align(query, target)
@@ -172,8 +186,9 @@ def benchmark_copies(
     """The test items that documents hold: (key, item, score, first_word, last_word), one row for each pair.
 
     ``score`` is 1 for an exact copy and falls with each edited word.  Words are compared without marks and in lower
-    case.  Null and empty texts hold nothing; items of fewer than three words are never found; repeated rows are
-    found each.  The items are sent to all executors in blocks of about ``BLOCK_BYTES``.
+    case.  Null and empty texts hold nothing; repeated rows are found each.  A copy must share three words in a row with
+    the item, as all do that score ``MIN_SCORE`` or more, unless the item has ten words or fewer.  The items are sent to
+    all executors in blocks of about ``BLOCK_BYTES``.
     """
     size = F.sum(F.octet_length(item_text))
     blocks = 1 + int((benchmark.agg(size).first()[0] or 0) // BLOCK_BYTES)
@@ -194,7 +209,7 @@ def benchmark_copies(
         rows = benchmark.where(F.pmod(F.xxhash64(item), F.lit(blocks)) == block).select(F.col(item).alias("_item"), F.col(item_text).alias("_text"))
         rows = rows.toArrow()
         kind = rows.schema.field("_item").type
-        items = rare_seeds(docs, _items(rows, "_item", "_text"), text)
+        items = _items(rows, "_item", "_text")
         parts.append(docs.select(key, text).mapInArrow(search(context.broadcast(items)), schema))
     return reduce(DataFrame.unionAll, parts).withColumnRenamed("_item", item)
 

@@ -130,6 +130,30 @@ def test_copies_of_benchmark_items_are_found_edited_or_not(spark):
     assert (found[0, 0].score, found[0, 0].first_word, found[0, 0].last_word) == (1.0, 40, 69)
 
 
+def test_copies_are_found_up_to_the_lowest_score_whatever_else_is_in_the_corpus(spark):
+    draw = random.Random(6)
+    word = lambda: "".join(draw.choices("abcdefgh", k=6))
+    replaced = lambda x, places: [word() if i in places else w for i, w in enumerate(x)]
+    edits = [
+        (lambda x: replaced(x, range(4, 29, 5)), 20 / 30),
+        (lambda x: replaced(x, range(3, 27, 4)), 0.6),
+        (lambda x: [w for i, w in enumerate(x) if i not in range(3, 27, 4)], 0.6),
+        (lambda x: [y for i, w in enumerate(x) for y in ((w, word()) if i % 5 in (1, 3) else (w,))], 0.6),
+        (lambda x: x[12:], 0.6),
+        (lambda x: replaced(x, range(3, 30, 4)), None),
+        (lambda x: x[13:], None),
+    ]
+    items = [[word() for _ in range(30)] for _ in edits]
+    texts = [" ".join([*(word() for _ in range(20)), *edit(x), *(word() for _ in range(20))]) for x, (edit, _) in zip(items, edits, strict=True)]
+    bench = spark.createDataFrame([(k, " ".join(x)) for k, x in enumerate(items)], "item_id long, text string")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    whole = bench.selectExpr("item_id + 100 AS doc_id", "text")
+    expected = {(k, k): score for k, (_, score) in enumerate(edits) if score}
+    for corpus, others in ((docs, {}), (docs.unionAll(whole), {(100 + k, k): 1.0 for k in range(len(items))})):
+        found = {(r.doc_id, r.item_id): r.score for r in benchmarks.benchmark_copies(corpus, bench).collect()}
+        assert found == pytest.approx(expected | others)
+
+
 def test_pieces_hold_all_tokens_and_fill_their_sequences(docs, texts, tokenizer):
     model, expected = Tokenizer.from_file(tokenizer), {}
     for k, text in texts.items():
