@@ -242,6 +242,12 @@ def test_main_text_of_pages(spark):
     assert (found[3], found[4], found[5]) == ("", "", "Only <this>")
 
 
+def test_classes_that_tell_of_side_matter_do_not_hide_the_article():
+    page = """<html class="has-search"><body class="post no-sidebar"><div class="page with-sidebar"><div class="sidebar no-print">Side</div>
+    <main class="share"><article class="has-comments"><p>Text</p><p class="share">Share</p></article></main></div></body></html>"""
+    assert [x.text for x in pages.text_blocks(page)] == ["Text"]
+
+
 def test_urls_follow_rules_then_labelled_templates(spark):
     rows = [(f"https://Shop.net/{'spam' if k % 2 else 'news'}/{k}?x", bool(k % 2 == 0)) for k in range(60)]
     rows += [("http://a.example.org/en/12", None), ("http://example.org/fr", None), ("http://x.com/de/1", None), ("no url", None), (None, None), ("ftp://", None)]
