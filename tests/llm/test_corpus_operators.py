@@ -248,6 +248,16 @@ def test_classes_that_tell_of_side_matter_do_not_hide_the_article():
     assert [x.text for x in pages.text_blocks(page)] == ["Text"]
 
 
+def test_pages_without_article_elements_lose_only_what_many_of_them_share(spark):
+    page = "<body><div>Our site</div><h1>Title {0}</h1><p>Lead {0}</p><div><p>" + "long text {0} " * 40 + "</p><p>More {0}</p><p>All rights reserved</p></div></body>"
+    rows = [(k, f"http://a.org/{k}", page.format(k)) for k in range(12)]
+    rows += [(100 + k, "http://copies.org/", page.format(0)) for k in range(12)]
+    found = {r.page_id: r.text.split("\n") for r in pages.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    article = lambda k: [f"Title {k}", f"Lead {k}", " ".join([f"long text {k}"] * 40), f"More {k}"]
+    assert all(found[k] == article(k) for k in range(12))
+    assert all(found[100 + k] == ["Our site", *article(0), "All rights reserved"] for k in range(12))
+
+
 def test_urls_follow_rules_then_labelled_templates(spark):
     rows = [(f"https://Shop.net/{'spam' if k % 2 else 'news'}/{k}?x", bool(k % 2 == 0)) for k in range(60)]
     rows += [("http://a.example.org/en/12", None), ("http://example.org/fr", None), ("http://x.com/de/1", None), ("no url", None), (None, None), ("ftp://", None)]
