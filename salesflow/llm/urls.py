@@ -1,8 +1,8 @@
 """URL filter: fixed rules first, then path templates learnt from labelled urls.
 
-Per host the paths form a tree.  Level by level, a segment stays in the template only if many of the urls below its
-parent share it and their labels differ from those of the other urls there; all other segments become ``*``, which
-merges branches that look alike.  A template whose labelled urls are mostly bad is rejected, after smoothing by the
+Per host the paths form a tree.  Level by level, a segment stays in the template only if the labels of the urls below it
+differ from those of the other urls below its parent; all other segments become ``*``, which merges branches that look
+alike.  This ends where too few labels are left to show a difference.  A template whose labelled urls are mostly bad is rejected, after smoothing by the
 labels of its host and of all urls.  Everything here is a DataFrame operation.
 """
 
@@ -24,10 +24,6 @@ RULES = {
     ("com", "/de/"): "block",
 }
 
-#: Path segments that templates look at; the rest of a longer path is one wildcard.
-MAX_DEPTH = 4
-#: What part of the urls below a node must share a segment for it to stay.
-MIN_SHARE = 0.05
 #: By how many standard errors the labels below a segment must differ from those beside it.
 MIN_Z = 2.0
 #: Fewer labelled urls than this show no difference.
@@ -68,27 +64,31 @@ def learn_templates(urls: DataFrame) -> DataFrame:
 
     ``urls`` has host, path and good, a boolean that is null for urls without a label.
     """
-    count = (F.sum("n").alias("n"), F.sum("n_good").alias("n_good"), F.sum("n_bad").alias("n_bad"))
-    paths = urls.groupBy("host", "path").agg(
-        F.count("*").alias("n"), F.count_if("good").alias("n_good"), F.count_if(~F.col("good")).alias("n_bad")
-    )
+    count = (F.sum("n_good").alias("n_good"), F.sum("n_bad").alias("n_bad"))
+    paths = urls.groupBy("host", "path").agg(F.count_if("good").alias("n_good"), F.count_if(~F.col("good")).alias("n_bad"))
     paths = tables.stored(paths.withColumn("template", F.lit("")), "url-paths")
-    for depth in range(1, MAX_DEPTH + 1):
-        level = paths.withColumn("segment", F.nullif(F.get(F.split("path", "/"), F.lit(depth)), F.lit("")))
-        values = level.where("segment IS NOT NULL").groupBy("host", "template", "segment").agg(*count)
-        above = values.groupBy("host", "template").agg(*(F.sum(c).alias(f"all_{c}") for c in ("n", "n_good", "n_bad")))
+    segments = F.filter(F.split("path", "/"), lambda x: x != "")
+    depth = 0
+    while True:
+        level = paths.withColumn("segment", F.get(segments, F.lit(depth)))
+        below = level.where("segment IS NOT NULL")
+        above = below.groupBy("host", "template").agg(*(F.sum(c).alias(f"all_{c}") for c in ("n_good", "n_bad")))
+        mixed = (F.col("all_n_good") > 0) & (F.col("all_n_bad") > 0)
+        above = tables.stored(above.where(mixed & (F.expr("all_n_good + all_n_bad") >= 2 * MIN_LABELS)), "url-nodes")
+        if above.isEmpty():  # no segment from here on can stay
+            break
         own, rest = F.col("n_good") + F.col("n_bad"), F.expr("all_n_good + all_n_bad - n_good - n_bad")
         share = F.expr("all_n_good / (all_n_good + all_n_bad)")
         gap = F.abs(F.col("n_good") / own - F.expr("all_n_good - n_good") / rest)
         differs = gap * gap > MIN_Z**2 * share * (1 - share) * (1 / own + 1 / rest)
-        stays = (F.col("n") >= MIN_SHARE * F.col("all_n")) & F.when((own >= MIN_LABELS) & (rest >= MIN_LABELS), differs).otherwise(False)
+        stays = F.when((own >= MIN_LABELS) & (rest >= MIN_LABELS), differs).otherwise(False)
+        values = below.groupBy("host", "template", "segment").agg(*count).where(own >= MIN_LABELS)
         fixed = values.join(above, ["host", "template"]).where(stays).select("host", "template", "segment", F.lit(True).alias("fixed"))
         level = level.join(fixed, ["host", "template", "segment"], "left")
         part = F.when(F.col("segment").isNull(), "").when(F.col("fixed"), F.concat(F.lit("/"), "segment")).otherwise("/*")
-        if depth == MAX_DEPTH:
-            part = F.concat(part, F.when(F.size(F.split("path", "/")) > depth + 1, "/**").otherwise(""))
-        level = level.withColumn("template", F.concat("template", part)).drop("segment", "fixed")
-        paths = tables.stored(level, "url-paths")
+        paths = tables.stored(level.withColumn("template", F.concat("template", part)).drop("segment", "fixed"), "url-paths")
+        depth += 1
+    paths = paths.withColumn("template", F.concat("template", F.repeat(F.lit("/*"), F.greatest(F.size(segments) - depth, F.lit(0)))))
     total = paths.agg(F.sum("n_good"), F.sum("n_bad")).first()
     prior = F.lit((total[0] or 0) / (total[0] + total[1]) if total[0] or total[1] else 1.0)
     templates = paths.groupBy("host", "template").agg(F.sum("n_good").alias("n_good"), F.sum("n_bad").alias("n_bad"))

@@ -268,6 +268,14 @@ def test_urls_follow_rules_then_labelled_templates(spark):
     assert found["http://x.com/de/1"].verdict == "block" and found[None].host == found["no url"].path == ""
 
 
+def test_small_and_deep_url_sections_are_told_apart_by_their_labels(spark):
+    rows = [(f"http://many.net/s{k % 40}/{k}", k % 40 != 7) for k in range(1600)]
+    rows += [(f"http://deep.net/a/b/c/d/e/{'bad' if k % 4 == 0 else 'good'}/{k}", k % 4 != 0) for k in range(80)]
+    found = urls.judge_urls(spark.createDataFrame(rows, "url string, good boolean")).collect()
+    assert all((r.verdict == "allow") == r.good for r in found) and len(found) == len(rows)
+    assert {"/s7/*", "/*/*", "/*/*/*/*/*/bad/*"} <= {r.template for r in found}
+
+
 def test_empty_tables_give_empty_results(spark, tokenizer):
     docs = spark.createDataFrame([], SCHEMA)
     bench = spark.createDataFrame([], "item_id long, text string")
