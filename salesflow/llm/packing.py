@@ -9,6 +9,7 @@ says where the n-th piece of each length goes.  Executors number the pieces and
 from __future__ import annotations
 
 import bisect
+import logging
 import zlib
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -23,8 +24,12 @@ from salesflow.llm import tables
 from salesflow.llm.encoding import Encoder, default_tokenizer
 from salesflow.llm.textarrays import slices
 
+log = logging.getLogger(__name__)
+
 CAPACITY = 2048
 SEPARATOR = 0
+
+
 class Placing(NamedTuple):
     """The pieces ``low`` to ``high`` (excluded) of one length go to as many sequences from ``sequence`` on, at ``offset``."""
 
@@ -57,22 +62,21 @@ class _Stock:
         return self.lengths[at - 1] if at else None
 
 
-def _dominating(stock: _Stock, capacity: int) -> tuple[int, ...] | None:
-    """The longest piece with the partner, if any, that no other filling of its sequence can beat."""
-    longest = stock.lengths[-1]
-    stock.left[longest] -= 1  # it can't be its own partner
+def _dominating(stock: _Stock, length: int, capacity: int) -> tuple[int, ...] | None:
+    """A piece of this length with the partner, if any, that no other filling of its sequence can beat."""
+    stock.left[length] -= 1  # it can't be its own partner
     lengths = [x for x in stock.lengths if stock.left[x]]
-    stock.left[longest] += 1
-    room = capacity - longest
+    stock.left[length] += 1
+    room = capacity - length
     at = bisect.bisect_right(lengths, room)
     if not at:
-        return (longest,)
+        return (length,)
     partner = lengths[at - 1]
     if partner == room:
-        return longest, partner
+        return length, partner
     smallest: list[int] = []
     for x in lengths:
-        smallest += [x] * min(3 - len(smallest), stock.left[x] - (x == longest))
+        smallest += [x] * min(3 - len(smallest), stock.left[x] - (x == length))
         if len(smallest) == 3:
             break
     if len(smallest) > 2 and sum(smallest) <= room:
@@ -82,26 +86,27 @@ def _dominating(stock: _Stock, capacity: int) -> tuple[int, ...] | None:
         total = lengths[low] + lengths[high]
         if total > room:
             high -= 1
-        elif low == high and stock.left[lengths[low]] - (lengths[low] == longest) < 2:
+        elif low == high and stock.left[lengths[low]] - (lengths[low] == length) < 2:
             break
         else:
             pair, low = max(pair, total), low + 1
-    return (longest, partner) if partner >= pair else None
+    return (length, partner) if partner >= pair else None
 
 
 def plan_packing(counts: dict[int, int], capacity: int = CAPACITY) -> tuple[list[Placing], int]:
     """Where the pieces of each length go, given how many there are, and the number of sequences."""
     stock, sequences = _Stock(counts), 0
-    while stock.lengths and (chosen := _dominating(stock, capacity)):
-        longest = chosen[0]
-        number = stock.left[longest]
-        if len(chosen) == 2:
-            partner = chosen[1]
-            number = number // 2 if partner == longest else min(number, stock.left[partner])
-        stock.place(longest, number, sequences, 0)
-        if len(chosen) == 2:
-            stock.place(chosen[1], number, sequences, longest)
-        sequences += number
+    for length in reversed(stock.lengths.copy()):
+        while stock.left[length] and (chosen := _dominating(stock, length, capacity)):
+            number = stock.left[length]
+            if len(chosen) == 2:
+                partner = chosen[1]
+                number = number // 2 if partner == length else min(number, stock.left[partner])
+            stock.place(length, number, sequences, 0)
+            if len(chosen) == 2:
+                stock.place(chosen[1], number, sequences, length)
+            sequences += number
+    log.info("%d of %d pieces have their best place, best fit takes the rest", sum(stock.used.values()), sum(counts.values()))
     open_: dict[int, list[tuple[int, int]]] = {}  # by room left: first sequence and how many follow it
     rooms: list[int] = []
 

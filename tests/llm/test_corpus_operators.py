@@ -173,6 +173,13 @@ def test_pieces_hold_all_tokens_and_fill_their_sequences(docs, texts, tokenizer)
     assert len(sequences) <= 1.02 * sum(r.length for r in found) / 100 + 1
 
 
+def test_tiny_pieces_do_not_end_the_search_for_best_places(caplog):
+    caplog.set_level("INFO", packing.__name__)
+    plan, sequences = packing.plan_packing({1: 3, 90: 1, 60: 5, 40: 5, 55: 2, 45: 2}, 100)
+    assert sequences == 8 and sum(x.high - x.low for x in plan) == 18
+    assert caplog.messages == ["14 of 18 pieces have their best place, best fit takes the rest"]
+
+
 def test_token_ids_of_unusual_texts(tokenizer):
     model = Tokenizer.from_file(tokenizer)
     model.encode_special_tokens = True
