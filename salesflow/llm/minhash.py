@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from salesflow.llm import tables
 from salesflow.llm.components import connected_components
@@ -105,39 +106,66 @@ def _full_sets(column: pa.Array) -> dict:
     return {"shingles": pa.ListArray.from_arrays(first.astype(np.int32), values.view(np.int64))}
 
 
-def _links(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets are similar enough."""
-    pairs = tables.stored(pairs.distinct(), "candidates")
-    used = pairs.select("a").unionAll(pairs.select("b")).distinct().withColumnRenamed("a", "node")
-    sets = tables.stored(tables.annotated(docs.join(used, "node", "left_semi"), lambda batch: _full_sets(batch.column("text")), "shingles array<long>", keep=["node"]), "sets")
+def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (a, b) with the shingles that both have counted (shared), and those that only a has (own)."""
     both = pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("s")), "a")
     both = both.join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("t")), "b")
-    both = both.select("a", "b", F.size(F.array_intersect("s", "t")).alias("shared"), (F.size("s") + F.size("t")).alias("total"))
-    return tables.stored(both.where(f"100L * shared >= {MIN_PERCENT}L * (total - shared)").select("a", "b"), "links")
+    return both.select("a", "b", F.size("s").alias("n_a"), F.size("t").alias("n_b"), F.array_except("s", "t").alias("own")).withColumn("shared", F.expr("n_a - size(own)"))
+
+
+#: Linked sets of n and m shingles have at least this many in common.
+_NEEDED = f"CAST(ceil({MIN_PERCENT} * ({{0}} + {{1}}) / {100 + MIN_PERCENT}) AS INT)"
+
+
+def _linked(compared: DataFrame) -> DataFrame:
+    return compared.where("shared >= " + _NEEDED.format("n_a", "n_b")).select("a", "b")
+
+
+def _candidates(members: DataFrame) -> DataFrame:
+    """Pairs (a, b) of members of one hub that may be linked although their groups, of which one isn't the hub's, are apart.
+
+    ``members`` holds hub, node, n, shared with the hub, own shingles that the hub lacks, group, and the hub's group.  What
+    two members have in common is at most what either shares with the hub, plus common shingles that the hub lacks.  If the
+    first doesn't suffice, the two must have some of the latter in common, and one of them is among the rarest of either.
+    So even thousands of edited copies give few pairs.
+    """
+    least = members.groupBy("hub").agg(F.min("n").alias("least"))
+    apart = members.where("group <> hub_group").join(least, "hub")
+    apart = apart.withColumn("need", F.expr(_NEEDED.format("n", f"greatest(least, {MIN_PERCENT} * n / 100)") + " - shared"))
+    differ = "group <> group_2 AND (group_2 = hub_group OR node < node_2)"
+    others = members.select("hub", *(F.col(c).alias(f"{c}_2") for c in ("node", "group", "n", "shared")))
+    by_hub = apart.where("need <= 0").join(others, "hub").where(differ + " AND least(shared, shared_2) >= " + _NEEDED.format("n", "n_2"))
+
+    own = members.select("hub", F.col("node").alias("node_2"), F.col("group").alias("group_2"), F.explode("own").alias("shingle"))
+    held = own.groupBy("hub", "shingle").agg(F.count("*").alias("held"))
+    rare = apart.withColumn("rare", F.expr("size(own) - greatest(need, 1) + 1")).select("hub", "hub_group", "node", "group", "rare", F.explode("own").alias("shingle"))
+    rank = F.row_number().over(Window.partitionBy("hub", "node").orderBy("held", "shingle"))
+    rare = rare.join(held, ["hub", "shingle"]).withColumn("rank", rank).where("rank <= rare AND held > 1")
+    by_shingle = tables.stored(rare.drop("rank", "rare", "held"), "rare-shingles").join(own, ["hub", "shingle"]).where(differ)
+    pairs = by_hub.select("node", "node_2").unionAll(by_shingle.select("node", "node_2"))
+    return pairs.select(F.col("node").alias("a"), F.col("node_2").alias("b")).distinct()
 
 
 def _groups(nodes: DataFrame, docs: DataFrame) -> DataFrame:
     """The connected groups of documents with different sets: (node, component), for nodes with links only."""
-    members = nodes.select("node", "n_shingles", F.explode("buckets").alias("bucket"))
+    members = nodes.select("node", F.explode("buckets").alias("bucket"))
     sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     members = tables.stored(members.join(sizes, "bucket"), "members")
     weight = members.groupBy("node").agg(F.sum("size").alias("weight"))
-    hubs = members.join(weight, "node").groupBy("bucket").agg(F.max(F.struct("weight", "node", "n_shingles")).alias("hub"))
-    members = tables.stored(members.join(hubs, "bucket").select("bucket", "node", "n_shingles", F.col("hub.node").alias("hub"), F.col("hub.n_shingles").alias("n_hub")), "members")
-    alike = f"100L * least({{0}}, {{1}}) >= {MIN_PERCENT}L * greatest({{0}}, {{1}})"
-    near = members.where("node <> hub AND " + alike.format("n_shingles", "n_hub"))
-    links = _links(near.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")), docs)
-
-    groups = tables.stored(connected_components(links), "groups")
-    own, hub = (groups.select(F.col("node").alias(c), F.col("component").alias(f"{c}_group")) for c in ("node", "hub"))
-    members = members.join(own, "node", "left").join(hub, "hub", "left").select(
-        "bucket", "node", "n_shingles", F.coalesce("node_group", "node").alias("group"), F.coalesce("hub_group", "hub").alias("hub_group")
+    hubs = members.join(weight, "node").groupBy("bucket").agg(F.max(F.struct("weight", "node")).alias("hub"))
+    pairs = members.join(hubs, "bucket").select(F.col("node").alias("a"), F.col("hub.node").alias("b")).where("a <> b").distinct()
+    used = docs.join(members.select("node").distinct(), "node", "left_semi")
+    sets = tables.stored(tables.annotated(used, lambda batch: _full_sets(batch.column("text")), "shingles array<long>", keep=["node"]), "sets")
+    compared = tables.stored(_compared(pairs, sets), "compared")
+    groups = tables.stored(connected_components(_linked(compared)), "groups")
+
+    own, hub = (groups.select(F.col("node").alias(c), F.col("component").alias(f"{c}_group")) for c in "ab")
+    members = compared.join(own, "a", "left").join(hub, "b", "left").select(
+        F.col("b").alias("hub"), F.col("a").alias("node"), F.col("n_a").alias("n"), "shared", "own",
+        F.coalesce("a_group", "a").alias("group"), F.coalesce("b_group", "b").alias("hub_group"),
     )
-    members = tables.stored(members, "members")
-    apart = members.where("group <> hub_group").select("bucket", *(F.col(c).alias(f"{c}_2") for c in ("node", "n_shingles", "group")))
-    more = members.join(apart, "bucket").where("group <> group_2 AND (group = hub_group OR node < node_2) AND " + alike.format("n_shingles", "n_shingles_2"))
-    more = _links(more.select(F.least("node", "node_2").alias("a"), F.greatest("node", "node_2").alias("b")), docs)
-    return connected_components(more.unionAll(groups.select(F.col("node").alias("a"), F.col("component").alias("b"))))
+    pairs = tables.stored(_candidates(tables.stored(members, "members")), "candidates")
+    return connected_components(_linked(_compared(pairs, sets)).unionAll(groups.select(F.col("node").alias("a"), F.col("component").alias("b"))))
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
