@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from salesflow.functions.dates import parse_text_date
 from salesflow.schemas import CATEGORY_BOUNDS_SCHEMA, SALES_COLUMNS
-from salesflow.sinks.files import write_csv
+from salesflow.sinks.files import read_csv, write_csv
 from salesflow.session import work_dir
-from salesflow.sources.files import scan_csv
 from salesflow.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -80,7 +79,7 @@ def category_bounds(spark: SparkSession, root: str, snapshot_path: str | None =
 
 
 def read_bounds_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    return scan_csv(spark, path, CATEGORY_BOUNDS_SCHEMA)
+    return read_csv(spark, path, CATEGORY_BOUNDS_SCHEMA)
 
 
 _ALL = (

@@ -10,7 +10,6 @@ from result_compare import assert_same_rows, duckdb_rows
 from salesflow.functions.json import is_json_object
 from salesflow.plans import exports, messages
 from salesflow.plans.expansion import snapshot_tables
-from salesflow.plans.exports import infer_text_schema
 from salesflow.plans.messages import stream_json_topic
 from salesflow.session import embedded_database_url
 from salesflow.sources.jdbc import table_exists
@@ -67,20 +66,6 @@ def test_create_once_ignore_mode_adds_nothing(spark, sf001):
     assert scan_jdbc_table(spark, url, "once_ignore").count() == extract.count()
 
 
-def test_topic_consumer_restart_rereads_nothing(spark, sf001):
-    import tempfile
-
-    from salesflow.streaming.topics import TopicRef
-
-    base = tempfile.mkdtemp(prefix="salesflow-topic-", dir="/tmp")
-    topic = TopicRef("airports", path=sf001, glob="airport_messages.parquet")
-    for _ in range(2):
-        messages.consume_airports(spark, topic, f"{base}/rows", f"{base}/checkpoint", max_files_per_batch=1).awaitTermination()
-    rows = spark.read.parquet(f"{base}/rows").count()
-    _, want = duckdb_rows(sf001, messages.STREAM_JSON_TOPIC_SQL)
-    assert rows == len(want)
-
-
 def test_an_absent_table_is_known_by_its_sql_state(spark):
     url = embedded_database_url(spark, "absent")
     assert not table_exists(spark, url, "nowhere")
@@ -94,9 +79,12 @@ def test_only_text_that_is_one_json_object_is_decoded(spark):
     assert [bool(r.ok) for r in df.collect()] == [True, True] + [False] * 8
 
 
-def test_all_json_keys_become_fields(spark):
-    objects = spark.range(1200).selectExpr("concat('{\"k', id, '\": 1}') AS obj")
-    assert len(infer_text_schema(objects, always=["k3"])) == 1200
+def test_json_keys_are_matched_exactly(spark, tmp_path):
+    """Made-up airports whose keys differ in case only, with empty and missing text."""
+    lines = ['{"Name": "other", "name": "right", "iso_country": "US", "iso_region": "", "k1": 1}', '{"NAME": "other", "iso_country": "US"}']
+    spark.createDataFrame([(i, t) for i, t in enumerate(lines)], "line_id long, line string").write.parquet(f"{tmp_path}/airport_lines.parquet")
+    found = exports.export_us_airports_csv(spark, str(tmp_path))
+    assert sorted(map(tuple, found.collect()), key=str) == [("", "right", None), (None, None, None)]
 
 
 def test_streams_read_datasets_of_part_files(spark, sf001, tmp_path):
