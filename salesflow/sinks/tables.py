@@ -5,8 +5,9 @@ Each write goes to its own subfolder in overwrite mode, so a job that reruns
 after a crash with the same load id replaces its own earlier output instead of
 adding a second copy: loads that can name their work (a ledger run, a stream
 epoch) are written exactly once.  Readers see the rows without the ``load``
-column.  A JDBC table receives plain appends, which are at-least-once across a
-crash in the middle of a write.
+column.  A JDBC table receives such a load through a staging table, in one
+transaction with a note of its id, and so takes it once as well; writes without
+a load id are plain appends.
 """
 
 from __future__ import annotations
@@ -20,7 +21,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesflow.sinks.jdbc import write_jdbc_append
+from salesflow.sinks.atomic import move_once
+from salesflow.sinks.jdbc import write_jdbc_append, write_jdbc_once
 from salesflow.sources.jdbc import quote_identifier, scan_jdbc_query, scan_jdbc_table, table_exists
 
 LOAD_COLUMN = "load"
@@ -71,13 +73,28 @@ class TableRef:
         return df if df is None or with_load else df.drop(LOAD_COLUMN)
 
     def append(self, df: DataFrame, load_id: str | None = None) -> None:
-        """Write ``df`` as one load.  With the same ``load_id`` again, a Parquet table's earlier copy is replaced."""
+        """Write ``df`` as one load.
+
+        With the same ``load_id`` again, a Parquet table's earlier copy is replaced, and a JDBC table stays as it is.
+        """
         if self.is_jdbc:
-            write_jdbc_append(df, self.url, self.name, self.properties)
+            if load_id and not self.append_only:
+                write_jdbc_once(df, self.url, self.name, load_id, self.properties)
+            else:
+                write_jdbc_append(df, self.url, self.name, self.properties)
             return
         lid = load_id if load_id and not self.append_only else f"a{uuid.uuid4().hex}"
         df.write.mode("overwrite").parquet(f"{self.name.rstrip('/')}/{LOAD_COLUMN}={lid}")
 
+    def append_once(self, df: DataFrame, load_id: str) -> None:
+        """Write ``df`` as one load unless a load of this id is there, even if several sessions try at once."""
+        if self.is_jdbc:
+            self.append(df, load_id)
+            return
+        attempt = f"{self.name.rstrip('/')}/.{load_id}-{uuid.uuid4().hex}"  # readers pass over hidden folders
+        df.write.parquet(attempt)
+        move_once(df.sparkSession, attempt, f"{self.name.rstrip('/')}/{LOAD_COLUMN}={load_id}")
+
     def latest(self, spark: SparkSession, column: str = "Sale_Date"):
         """The greatest non-NULL value of ``column``, or None for an absent or empty table.
 
