@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from salesflow.sinks.atomic import move_once
 from salesflow.sinks.jdbc import write_jdbc_append, write_jdbc_once
-from salesflow.sources.jdbc import quote_identifier, scan_jdbc_query, scan_jdbc_table, table_exists
+from salesflow.sources.jdbc import quote_identifier, scan_jdbc_parallel, scan_jdbc_query, table_exists
 
 LOAD_COLUMN = "load"
 
@@ -37,13 +37,15 @@ def load_key(*parts: str) -> str:
 class TableRef:
     """A table: a JDBC table when ``url`` is set, otherwise a Parquet folder at ``name``.
 
-    An ``append_only`` Parquet table keeps the rows of every attempt of a load, as a JDBC table does.
+    An ``append_only`` table keeps the rows of every attempt of a load.  A large JDBC table is read in ranges of its
+    ``keys``, if any are named.
     """
 
     name: str
     url: str | None = None
     properties: dict = field(default_factory=dict)
     append_only: bool = False
+    keys: tuple[str, ...] = ()
 
     @property
     def is_jdbc(self) -> bool:
@@ -68,7 +70,7 @@ class TableRef:
         if self.is_jdbc:
             if not table_exists(spark, self.url, self.name, self.properties):
                 return None
-            return scan_jdbc_table(spark, self.url, self.name, self.properties)
+            return scan_jdbc_parallel(spark, self.url, self.name, list(self.keys), self.properties)
         df = self._read_folder(spark, merge_schema)
         return df if df is None or with_load else df.drop(LOAD_COLUMN)
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from salesflow.functions.codes import parent_code
 from salesflow.schemas import TABLE_SCHEMAS
-from salesflow.sources.jdbc import scan_jdbc_table
+from salesflow.sources.jdbc import scan_jdbc_parallel, scan_jdbc_table
 
 # A dimension is broadcast to the executors only when it has at most this many
 # rows and about this many bytes of values; a larger one is joined by shuffle.
@@ -214,9 +214,11 @@ def load_dimensions(
 def database_dimensions(spark: SparkSession, url: str, properties: dict | None = None, iso: str | None = None) -> Dimensions:
     """The dimensions kept as database tables ``products``, ``employees``, ``codes`` and, if named, ``iso``.
 
-    They are cached, so the database is read once.  ``properties`` are Spark's JDBC options, such as the login.
+    They are cached, so the database is read once; large employee tables are read by several tasks.  ``properties`` are
+    Spark's JDBC options, such as the login.
     """
-    products, employees, codes = (scan_jdbc_table(spark, url, t, properties) for t in ("products", "employees", "codes"))
+    employees = scan_jdbc_parallel(spark, url, "employees", ["Employee_ID"], properties)
+    products, codes = (scan_jdbc_table(spark, url, t, properties) for t in ("products", "codes"))
     empty = spark.createDataFrame([], TABLE_SCHEMAS["iso_subdivisions"])
     return project_dimensions(products, employees, codes, scan_jdbc_table(spark, url, iso, properties) if iso else empty, cache=True)
 
