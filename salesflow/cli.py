@@ -7,7 +7,7 @@ import logging
 
 from pyspark.sql import SparkSession
 
-from salesflow.plans import archive, dimensions, expansion, exports, incremental, messages, reports
+from salesflow.plans import archive, books, corrections, customers, deliveries, demo, dimensions, expansion, exports, incremental, landing, messages, reports
 from salesflow.streaming import sales_report
 
 JOBS = {
@@ -52,6 +52,17 @@ JOBS = {
     "publish_books": messages.publish_books,
     "stream_json_topic": messages.stream_json_topic,
     "stream_sales_report": sales_report.stream_sales_report,
+    "backfill_missed_sales": deliveries.backfill_missed_sales,
+    "replace_changed_files": deliveries.replace_changed_files,
+    "load_csv_sales": deliveries.load_csv_sales,
+    "database_report_load": deliveries.database_report_load,
+    "delivery_corrections": corrections.delivery_corrections,
+    "restate_daily_sales": corrections.restate_daily_sales,
+    "landing_folder_changes": landing.landing_folder_changes,
+    "json_field_types": landing.json_field_types,
+    "customer_retention": customers.customer_retention,
+    "book_catalogue": books.book_catalogue,
+    "live_sales_demo": demo.live_sales_demo,
 }
 
 

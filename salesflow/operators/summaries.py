@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesflow.functions.dates import file_name, file_name_time, month_start
-from salesflow.schemas import SALES_COLUMNS
 from salesflow.sources.tables import Dimensions, join_keyed
 
 
@@ -92,14 +91,6 @@ def loss_making_sales(report: DataFrame) -> DataFrame:
     )
 
 
-def high_water_mark(report: DataFrame, default=None) -> DataFrame:
-    """One row, ``last_date``: the latest non-NULL Sale_Date, else ``default`` (NULL if none given)."""
-    latest = F.max("Sale_Date")
-    if default is not None:
-        latest = F.coalesce(latest, F.lit(default).cast("date"))
-    return report.agg(latest.alias("last_date"))
-
-
 def distinct_source_files(matched: DataFrame, path_column: str = "file_path") -> DataFrame:
     """One row: how many distinct file names lie behind the rows, and the names, sorted, joined by ``, ``.
 

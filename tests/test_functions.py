@@ -5,12 +5,14 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from salesflow.functions.codes import product_code
-from salesflow.functions.dates import file_name, file_name_time, parse_text_date
+from salesflow.functions.dates import file_name, file_name_time, format_path_date, parse_text_date, to_sale_date
 from salesflow.functions.json import decode_json, json_object_texts
 from salesflow.functions.money import profit, total_cost_price, total_selling_cost
 from salesflow.schemas import AIRPORT_SCHEMA
+from salesflow.sources.files import scan_json
 
 
 def one_column(spark, values, ddl="v string"):
@@ -100,3 +102,18 @@ def test_json_encoding_keeps_nulls(spark):
     df = spark.createDataFrame([("A", None, "서울 ")], "ident string, name string, municipality string")
     value = df.select(encode_json(F.struct(*df.columns)).alias("v")).first()["v"]
     assert json.loads(bytes(value).decode("utf-8")) == {"ident": "A", "name": None, "municipality": "서울 "}
+
+
+def test_sale_dates_from_any_column_type(spark):
+    df = spark.sql("SELECT DATE '2024-06-01' AS d, TIMESTAMP '2024-06-01 23:59:59' AS t, '20240601' AS s, '2024-06-31' AS bad")
+    found = df.select(*(to_sale_date(f.name, f.dataType.simpleString()).alias(f.name) for f in df.schema), format_path_date("d").alias("path")).first()
+    assert tuple(found) == (dt.date(2024, 6, 1),) * 3 + (None, "2024-06-01")
+
+
+def test_json_files_with_and_without_a_schema(spark, tmp_path):
+    (tmp_path / "a.json").write_text('{"n": 1, "inner": {"t": "x"}}\n{"n": null}\n')
+    found = scan_json(spark, str(tmp_path))
+    assert found.schema.simpleString() == "struct<inner:struct<t:string>,n:bigint>"
+    assert sorted((r.n or 0, r.inner and r.inner.t) for r in found.collect()) == [(0, None), (1, "x")]
+    declared = T.StructType([T.StructField("n", T.StringType())])
+    assert sorted(str(r.n) for r in scan_json(spark, str(tmp_path), declared).collect()) == ["1", "None"]
