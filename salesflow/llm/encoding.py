@@ -26,18 +26,18 @@ def default_tokenizer() -> str:
 
 
 def load_tokenizer(path: str) -> tiktoken.Encoding:
-    """The byte-level tokenizer of a JSON file, without its special tokens: their strings in a text are ordinary text.
+    """The byte-level tokenizer of a JSON file; where a text holds the string of a special token, it is that token.
 
     Such files write each byte as one visible character: printable Latin-1 as itself, the others from U+0100 on.
     """
     with open(path, encoding="utf-8") as file:
         content = json.load(file)
-    special = {token["content"] for token in content["added_tokens"]}
+    special = {token["content"]: token["id"] for token in content["added_tokens"]}
     printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     others = sorted(set(range(256)) - set(printable))
     byte = {chr(b): b for b in printable} | {chr(0x100 + k): b for k, b in enumerate(others)}
     ranks = {bytes(byte[c] for c in token): n for token, n in content["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLITS, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLITS, mergeable_ranks=ranks, special_tokens=special)
 
 
 class Encoder:
@@ -63,14 +63,12 @@ class Encoder:
     @cached_property
     def patient(self) -> Tokenizer:
         """The same tokenizer, slower, for what the fast one can't split."""
-        tokenizer = Tokenizer.from_file(self.path)
-        tokenizer.encode_special_tokens = True
-        return tokenizer
+        return Tokenizer.from_file(self.path)
 
     def ids(self, text: str) -> np.ndarray:
         """The token ids of one text."""
         try:
-            return self.fast.encode_to_numpy(text)
+            return self.fast.encode_to_numpy(text, allowed_special="all")
         except ValueError:  # about a million white space characters in a row
             return np.array(self.patient.encode(text, add_special_tokens=False).ids, np.uint32)
 

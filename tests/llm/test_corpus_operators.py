@@ -182,8 +182,8 @@ def test_tiny_pieces_do_not_end_the_search_for_best_places(caplog):
 
 def test_token_ids_of_unusual_texts(tokenizer):
     model = Tokenizer.from_file(tokenizer)
-    model.encode_special_tokens = True
-    for text in ["", " " * 1_000_000 + "x", "a" * 100_000, "<|endoftext|> it's 'S\x00\x85 \u3000 x \r\n ", "0123 =-" * 999]:
+    assert model.encode("a <|endoftext|>", add_special_tokens=False).ids[-1] == 50256
+    for text in ["", "a  <|endoftext|><|endoftext|>  b<|endoftext|", " " * 1_000_000 + "x", "a" * 100_000, "<|endoftext|> it's 'S\x00\x85 \u3000 x \r\n ", "0123 =-" * 999]:
         assert encoding.Encoder.of(tokenizer).ids(text).tolist() == model.encode(text, add_special_tokens=False).ids
 
 
