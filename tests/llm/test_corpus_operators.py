@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
 import re
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from tokenizers import Tokenizer
@@ -222,6 +223,35 @@ def test_quality_statistics_and_verdicts(spark, docs, texts):
     assert 200 not in kept and len(kept) >= 198
 
 
+def test_surprise_is_that_of_a_plain_kneser_ney_model(docs, texts):
+    language = lambda k: [None, "en", "fr"][k % 3]
+    for lang in (None, "en", "fr"):
+        own = {k: words(t) for k, t in texts.items() if language(k) == lang}
+        held = Counter(w for x in own.values() for w in set(x))
+        n = [sum(x == k + 1 for x in held.values()) for k in (1, 2, 3, 4)]
+        y = n[0] / (n[0] + 2 * n[1])
+        taken = [min(max(k - (k + 1) * y * n[k] / n[k - 1], 0.05), k) for k in (1, 2, 3)] if all(n) else [0.5, 1.0, 1.5]
+        seen = {w: (x - 1 - taken[min(x - 1, 3) - 1]) / held.total() for w, x in held.items() if x > 1}
+        left = (1 - sum(seen.values())) / len(held)
+        expected = {k: -sum(math.log(seen.get(w, 0) + left) for w in x) / max(len(x), 1) for k, x in own.items()}
+        found = {k: v[0] for k, v in rows_of(quality.judge_documents(docs), "surprise").items() if k in own}
+        assert found == pytest.approx(expected, abs=1e-5)
+
+
+def test_documents_full_of_marks_are_rejected_also_in_rare_languages(spark):
+    draw = random.Random(4)  # made-up prose; some documents have marks after each word
+    rows = []
+    for lang, number in (("en", 900), ("xx", 60)):
+        vocabulary = ["".join(draw.choices("aeioustrn", k=draw.randint(2, 7))) for _ in range(200)]
+        for k in range(number):
+            own = draw.choices(vocabulary, weights=range(1, 201), k=120)
+            rows.append((len(rows), " ".join(w + draw.choice(["##", "$$", "%%"]) if k % 30 == 0 else w for w in own), lang))
+    judged = quality.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    kept = {r.doc_id for r in judged.where("kept").collect()}
+    marked = {k for k, text, _ in rows if "#" in text}
+    assert not kept & marked and len(kept) >= 0.99 * (len(rows) - len(marked))
+
+
 def test_license_phrases_and_misspelt_notices():
     phrases, notices = licenses.find_notices(" under the mit license or apache license ")
     assert phrases == [("mit license", 11), ("apache license", 26)] and not notices
