@@ -82,11 +82,12 @@ def find_notices(text: str) -> tuple[list[tuple[str, int]], list[tuple[str, int,
             if at < 0:
                 phrases.append((found, start + 1))
                 continue
-            errors = len(found) // CHARS_PER_ERROR
-            start = max(start - at - errors, 0)
-            if start < searched.get(found, 0):
+            done = searched.get(found, 0)
+            if start < done:
                 continue  # within a notice that was found already
-            match = patterns[found].search(text, start, start + len(found) + 2 * errors)
+            errors = len(found) // CHARS_PER_ERROR
+            begin = start - at
+            match = patterns[found].search(text, max(begin - errors, done), begin + len(found) + errors)
             if match:
                 notices.append((found, match.start(), match.end(), sum(match.fuzzy_counts)))
                 searched[found] = match.end()

@@ -260,6 +260,26 @@ def test_license_phrases_and_misspelt_notices():
     assert licenses.find_notices(" a plain text about permission and software ") == ([], [])
 
 
+def test_notices_in_a_row_are_found_each():
+    notice = "released under the mit license"
+    for text, errors in ((f" {notice} {notice} {notice} ", 0), (f" {notice} relesed under the mit license {notice} ", 1)):
+        found = licenses.find_notices(text)[1]
+        assert len(found) == 3 and sum(x[3] for x in found) == errors
+        assert all(a[2] <= b[1] for a, b in zip(found, found[1:]))
+
+
+def test_license_phrases_are_counted_as_by_a_plain_search(spark):
+    draw = random.Random(8)
+    parts = ["GNU", "general", "public", "license", "Apache", "mit", "cc", "by", "é", "licenses", "cc-by"]
+    texts = [draw.choice([" ", ", ", "\n"]).join(draw.choices(parts, k=draw.randint(0, 80))) for _ in range(300)] + ["gnu general public license " * 50]
+    found = rows_of(licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")), "n_base", "first_word", "last_word", "base_labels")
+    for k, text in enumerate(texts):
+        own = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.translate(FOLD))
+        places = [(i, label) for x, label in licenses.PHRASES.items() for i in range(len(own)) if own[i:i + len(x.split())] == x.split()]
+        starts = [i for i, _ in places]
+        assert found[k] == (len(places), min(starts, default=None), max(starts, default=None), ",".join(sorted({x for _, x in places})))
+
+
 def test_license_scan_of_odd_texts(docs, texts):
     found = rows_of(licenses.scan_licenses(docs), "n_base", "first_word", "labels", "score")
     assert set(found.values()) == {(0, None, "", 0.0)} and len(found) == len(texts)
