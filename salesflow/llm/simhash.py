@@ -82,11 +82,14 @@ def _anchors(prints: DataFrame) -> DataFrame:
 
 
 def near_pairs(prints: DataFrame) -> DataFrame:
-    """Pairs of nodes (a, b) whose distinct fingerprints differ in at most ``MAX_BITS`` bits; a pair may repeat."""
+    """Pairs of nodes (a, b) whose distinct fingerprints differ in at most ``MAX_BITS`` bits; a pair may repeat.
+
+    A fingerprint stands at 32 places, which Spark's size estimate does not see: unasked, it would broadcast them all.
+    """
     anchors = _anchors(prints)
     home = anchors.where("home").select("end", "anchor", F.col("fingerprint").alias("x"), F.col("node").alias("a"))
     near = anchors.select("end", "anchor", F.col("fingerprint").alias("y"), F.col("node").alias("b"))
-    return home.join(near, ["end", "anchor"]).where(f"x < y AND bit_count(x ^ y) <= {MAX_BITS}").select("a", "b")
+    return home.join(near.hint("merge"), ["end", "anchor"]).where(f"x < y AND bit_count(x ^ y) <= {MAX_BITS}").select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

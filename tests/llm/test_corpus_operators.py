@@ -116,6 +116,12 @@ def test_anchors_find_every_pair_of_near_fingerprints(spark):
     assert found == expected
 
 
+def test_fingerprints_at_their_anchors_are_not_broadcast(spark, capsys):
+    simhash.near_pairs(spark.range(100).selectExpr("xxhash64(id) AS fingerprint", "id AS node")).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_copies_of_benchmark_items_are_found_edited_or_not(spark):
     draw = random.Random(5)
     word = lambda: "".join(draw.choices("abcdefgh", k=6))
