@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,20 +54,21 @@ def pair_lines(old: DataFrame, new: DataFrame, keys: list[str], shown: str) -> D
     texts = F.array(*(F.col(c).cast("string") for c in columns))
     rest = rest.select(*keys, F.col(shown).alias("shown"), texts.alias("texts"), (F.col("more") > 0).alias("is_old"), copies(F.abs("more"))).drop("col")
 
-    def match(lines: pd.DataFrame) -> pd.DataFrame:
-        key = [lines[k].iloc[0] for k in keys]
-        sides = [list(lines.loc[lines.is_old == side, ["texts", "shown"]].itertuples(index=False, name=None)) for side in (True, False)]
-        short, long = sorted(sides, key=len)
-        differ = lambda a, b: [c for c, x, y in zip(columns, a[0], b[0], strict=True) if x != y]
+    def differ(a, b) -> list[str]:
+        return [c for c, x, y in zip(columns, a.texts, b.texts, strict=True) if x != y]
+
+    def match(removed: list, added: list) -> list[tuple]:
+        short, long = sorted((removed, added), key=len)
         taken = cheapest_pairs([[len(differ(a, b)) for b in long] for a in short]) if short else []
-        pairs = [(a, long[j]) if short is sides[0] else (long[j], a) for a, j in zip(short, taken, strict=True)]
-        rows = [(*key, "corrected", differ(a, b), a[1], b[1]) for a, b in pairs]
+        pairs = [(a, long[j]) if short is removed else (long[j], a) for a, j in zip(short, taken, strict=True)]
+        rows = [("corrected", differ(a, b), a.shown, b.shown) for a, b in pairs]
         alone = [line for j, line in enumerate(long) if j not in set(taken)]
-        rows += [(*key, "removed", [], a[1], None) if long is sides[0] else (*key, "added", [], None, a[1]) for a in alone]
-        found = pd.DataFrame(rows, columns=[*keys, "status", "changed", "old", "new"])
-        return found.astype({"old": "object", "new": "object"}).where(found.notna(), None)
+        return rows + [("removed", [], a.shown, None) if long is removed else ("added", [], None, a.shown) for a in alone]
 
-    schema = ", ".join([*(f"`{k}` {old.schema[k].dataType.simpleString()}" for k in keys), f"status string, changed array<string>, old {value}, new {value}"])
-    paired = rest.withColumn("shown", F.col("shown").cast("string")).groupBy(*keys).applyInPandas(match, schema.replace(f"old {value}, new {value}", "old string, new string"))
+    # One row for each key: a function called for many keys at once costs far less than one call for each group.
+    line = F.struct("texts", F.col("shown").cast("string").alias("shown"))
+    sides = [F.collect_list(F.when(F.col("is_old") == old_side, line)) for old_side in (True, False)]
+    match_lines = F.udf(match, "array<struct<status: string, changed: array<string>, old: string, new: string>>")
+    paired = rest.groupBy(*keys).agg(match_lines(*sides).alias("pairs")).select(*keys, F.inline("pairs"))
     paired = paired.withColumns({c: F.col(c).cast(value) for c in ("old", "new")})
     return same.unionByName(paired).withColumnsRenamed({"old": f"old_{shown}", "new": f"new_{shown}"})

@@ -55,3 +55,10 @@ def test_every_line_of_rewritten_files_is_accounted_for(spark, request, folder):
     assert n["same"] + n["corrected"] + n["added"] == new.count()
     columns = old.columns
     assert n["same"] == old.count() - old.exceptAll(new.select(*columns)).count()
+
+
+def test_lines_of_many_keys_are_paired_without_a_call_for_each(spark, capsys):
+    lines = spark.range(5).selectExpr("string(id) AS k", "id AS a")
+    pair_lines(lines, lines.selectExpr("k", "a + 1 AS a"), ["k"], "a").explain()
+    plan = capsys.readouterr().out
+    assert "FlatMapGroups" not in plan and "EvalPython" in plan
