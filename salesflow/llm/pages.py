@@ -53,8 +53,6 @@ DESCRIBING = {"has", "no", "not", "with", "without"}
 
 #: The longest group of neighbouring blocks that is looked for as a repetition.
 MAX_GROUP = 6
-#: Names a wrapper holds at most; the rarest optional ones are left out beyond that.
-MAX_SLOTS = 400
 #: On how many different pages a slot must hold the same text for it to be no part of the article.
 MANY_PAGES = 5
 #: Over how many tasks the wrappers of one host are merged first.
@@ -195,11 +193,7 @@ def align(one: list[Slot], other: list[Slot]) -> list[Slot]:
             merged += [x.joined(y, x.same & y.same, x.repeated or y.repeated) for x, y in zip(one[a:b], other[c:d], strict=True)]
         else:
             merged += [x._replace(optional=True) for x in (*one[a:b], *other[c:d])]
-    merged = fold(merged)
-    if len(merged) > MAX_SLOTS:
-        least = sorted(x.chars for x in merged)[len(merged) - MAX_SLOTS]
-        merged = [x for x in merged if x.chars >= least]
-    return merged
+    return fold(merged)
 
 
 def wrapper_of(blocks: list[Block]) -> list[Slot]:

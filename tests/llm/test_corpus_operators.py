@@ -349,3 +349,8 @@ def test_empty_tables_give_empty_results(spark, tokenizer):
         pages.extract_text(page), urls.judge_urls(page),
     ]
     assert [df.count() for df in results] == [0] * len(results)
+
+
+def test_wrappers_keep_every_slot_of_a_varied_host():
+    one, other = ([pages.Slot(f"html/{side}{k}", False, False, k, frozenset([k]), frozenset([k])) for k in range(300)] for side in "ab")
+    assert {x.name for x in pages.align(one, other)} == {x.name for x in (*one, *other)}
