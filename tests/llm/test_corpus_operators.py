@@ -244,6 +244,43 @@ def test_surprise_is_that_of_a_plain_kneser_ney_model(docs, texts):
         assert found == pytest.approx(expected, abs=1e-5)
 
 
+def test_pair_surprise_is_that_of_a_plain_kneser_ney_model(spark):
+    draw = random.Random(6)  # made-up prose
+    vocabulary = ["".join(draw.choices("aeioustrn", k=4)) for _ in range(40)]
+    texts = [[*draw.choices(vocabulary, k=draw.randint(0, 60)), f"own{k}", vocabulary[0]] for k in range(50)]
+    judged = quality.judge_documents(spark.createDataFrame([(k, " ".join(t), "en") for k, t in enumerate(texts)], "doc_id long, text string, lang string"))
+
+    def seen(held):
+        n = [sum(x == k + 1 for x in held.values()) for k in (1, 2, 3, 4)]
+        y = n[0] / (n[0] + 2 * n[1]) if all(n) else 0
+        taken = [min(max(k - (k + 1) * y * n[k] / n[k - 1], 0.05), k) for k in (1, 2, 3)] if all(n) else [0.5, 1.0, 1.5]
+        return {w: x - 1 - taken[min(x - 1, 3) - 1] for w, x in held.items() if x > 1}
+
+    held = Counter(w for t in texts for w in set(t))
+    single = {w: x / held.total() for w, x in seen(held).items()}
+    rest = (1 - sum(single.values())) / len(held)
+    pairs = Counter(p for t in texts for p in set(zip(t, t[1:])))
+    after = Counter()
+    for (first, _), n in pairs.items():
+        after[first] += n
+    follows = {p: x / after[p[0]] for p, x in seen(Counter({p: n for p, n in pairs.items() if p[0] in single and p[1] in single})).items()}
+    left = {v: 1 - sum(x for p, x in follows.items() if p[0] == v) for v in held}
+    chance = lambda v, w: follows.get((v, w), 0) + left.get(v, 1) * (single.get(w, 0) + rest)
+    expected = {k: -sum(math.log(chance(v, w)) for v, w in zip([None, *t], t)) / len(t) for k, t in enumerate(texts)}
+    assert {r.doc_id: r.pair_surprise for r in judged.collect()} == pytest.approx(expected, abs=1e-5)
+
+
+def test_common_words_in_an_odd_order_are_rejected(spark):
+    draw = random.Random(7)  # made-up prose of fixed phrases; the last documents have its words in any order
+    phrases = [["".join(draw.choices("aeioustrn", k=5)) for _ in range(6)] for _ in range(60)]
+    texts = [[w for p in draw.choices(phrases, k=25) for w in p] for _ in range(300)]
+    for own in texts[290:]:
+        draw.shuffle(own)
+    judged = quality.judge_documents(spark.createDataFrame([(k, " ".join(t), "en") for k, t in enumerate(texts)], "doc_id long, text string, lang string"))
+    kept = {r.doc_id for r in judged.where("kept OR base_failed").collect()}
+    assert not kept & set(range(290, 300)) and len(kept) >= 287
+
+
 def test_documents_full_of_marks_are_rejected_also_in_rare_languages(spark):
     draw = random.Random(4)  # made-up prose; some documents have marks after each word
     rows = []
