@@ -55,6 +55,17 @@ def test_each_stage_drops_what_it_is_for_and_nothing_else(spark, folder):
     assert ids(packed.where("piece = 0").select("doc_id")) == ids(clean)
 
 
+def test_the_first_stage_drops_common_words_in_an_odd_order(spark, folder):
+    draw = random.Random(8)  # made-up prose of fixed phrases; the last documents have its words in any order
+    phrases = [["".join(draw.choices("aeioustrn", k=5)) for _ in range(6)] for _ in range(60)]
+    texts = [[w for p in draw.choices(phrases, k=25) for w in p] for _ in range(200)]
+    for own in texts[195:]:
+        draw.shuffle(own)
+    rows = [(k, " ".join(t), "en", "made up", 0, None, k) for k, t in enumerate(texts)]
+    kept = {r.doc_id for r in corpus_pipeline.STAGES[0][1](spark, spark.createDataFrame(rows, SCHEMA), folder).collect()}
+    assert not kept & set(range(195, 200)) and len(kept) >= 180
+
+
 def test_the_pipeline_applies_all_stages(spark, folder):
     found = {r.doc_id for r in corpus_pipeline.run(spark, folder).collect()}
     assert found == {*range(80), 200, 201, 202, None}
