@@ -60,6 +60,18 @@ def test_report_load_quarantines_what_the_table_cannot_take(spark, odd):
     assert counts["loaded"] + counts["unmatched"] + counts["rejected"] >= spark.read.parquet(f"{odd}/sale_records.parquet").count()
 
 
+def test_only_rows_that_may_repeat_are_grouped_as_a_whole(spark):
+    from salesflow.operators.marks import sharing_rows
+    from salesflow.operators.summaries import repeated_rows
+
+    rows = [(None, "x"), (None, "x"), ("x", None), ("", "x"), ("7", "7")] + [(str(k), str(k)) for k in range(3000)]
+    df = spark.createDataFrame(rows, "a string, b string")
+    grouped = [tuple(r) for r in sharing_rows(df, df.columns).collect()]
+    assert grouped.count((None, "x")) == grouped.count(("7", "7")) == 2 and len(grouped) < 20
+    assert {tuple(r) for r in repeated_rows(df).collect()} == {(None, "x", 2), ("7", "7", 2)}
+    assert "BroadcastHashJoin" in repeated_rows(df)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_salted_joins_give_the_broadcast_result(spark, odd):
     from salesflow.operators.enrich import FLAGSHIP, enrich_sales
     from salesflow.sources.tables import load_dimensions
