@@ -265,7 +265,19 @@ def test_pair_surprise_is_that_of_a_plain_kneser_ney_model(spark):
         after[first] += n
     follows = {p: x / after[p[0]] for p, x in seen(Counter({p: n for p, n in pairs.items() if p[0] in single and p[1] in single})).items()}
     left = {v: 1 - sum(x for p, x in follows.items() if p[0] == v) for v in held}
-    chance = lambda v, w: follows.get((v, w), 0) + left.get(v, 1) * (single.get(w, 0) + rest)
+    before = Counter(w for (v, w), n in pairs.items() if n > 1 and v in single and w in single)
+    few = [sum(x == k for x in before.values()) for k in (1, 2, 3, 4)]
+    y = few[0] / (few[0] + 2 * few[1]) if all(few) else 0
+    taken = [0, *([min(max(k - (k + 1) * y * few[k] / few[k - 1], 0.05), k) for k in (1, 2, 3)] if all(few) else [0.5, 1.0, 1.5])]
+    less = {w: taken[min(before[w], 3)] for w in single}
+    share = sum(x + rest for x in single.values()) / before.total()
+    backed = {w: share * (before[w] - less[w] + sum(less.values()) / len(single)) for w in single}
+
+    def chance(v, w):
+        if v not in single:
+            return single.get(w, 0) + rest
+        return follows.get((v, w), 0) + left[v] * backed.get(w, rest)
+
     expected = {k: -sum(math.log(chance(v, w)) for v, w in zip([None, *t], t)) / len(t) for k, t in enumerate(texts)}
     assert {r.doc_id: r.pair_surprise for r in judged.collect()} == pytest.approx(expected, abs=1e-5)
 
