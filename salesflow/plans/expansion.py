Read per-day chunk files in few tasks

Symptom: write_daily_chunk_files spent as much time reading its small CSV files back as writing them.
Evidence: For 501,513 rows the read took 1,277 tasks and 14 s of CPU. Spark counts every file as 4 MB larger than it is, so a task got four files of 100 rows, and the CSV parser set aside a buffer of a million characters for each file.
Fix: Chunk files are dealt out by their real size, about 8 MB to a task, and read with a buffer of 64 K characters.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1190 -> 886 s, shuffle 1.69 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.59 GB, longest task 59 -> 55 s, peak JVM execution memory of a task 152 -> 152 MB; at 6 GB of input CPU 5820 -> 4513 s, shuffle 10.43 -> 8.12 GB, spill 0.00 -> 0.00 GB, read 4.32 -> 3.59 GB, longest task 173 -> 129 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 1352 -> 1035 s, shuffle 1.68 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.59 GB, longest task 85 -> 70 s, peak JVM execution memory of a task 152 -> 152 MB.

@@ -41,6 +41,11 @@ EXAMPLE_DRAWS_PER_DAY = 100
 EXAMPLE_MULTIPLIER = 10
 EXAMPLE_SEED = 42
 
+# Bytes of per-day chunk files that one task reads, and characters that the CSV parser sets aside for each file (a million by
+# default, which is more than most chunk files hold).
+CHUNK_READ_BYTES = 8 * 1024 * 1024
+CHUNK_READ_BUFFER = 64 * 1024
+
 EXPANDED_SCHEMA = T.StructType(
     [
         T.StructField("Sale_Date", T.StringType()),
@@ -245,9 +250,15 @@ def run_expansion(
 
 
 def read_daily_chunks(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Rows of per-day chunk files with ``file_day``, the day whose folder holds them."""
-    df = read_csv(spark, path, schema)
-    return df.withColumn("file_day", F.col("file_day").cast("date"))
+    """Rows of per-day chunk files with ``file_day``, the day whose folder holds them.
+
+    Chunk files are small, and Spark plans tasks as if each were 4 MB larger, so a task would get only a few.  Here a task
+    gets about ``CHUNK_READ_BYTES`` of them, however small they are.
+    """
+    df = read_csv(spark, path, schema, inputBufferSize=CHUNK_READ_BUFFER)
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    tasks = max(spark.sparkContext.defaultParallelism, size // CHUNK_READ_BYTES)
+    return df.withColumn("file_day", F.col("file_day").cast("date")).coalesce(tasks)
 
 
 def expand_sales(spark: SparkSession, root: str) -> DataFrame:

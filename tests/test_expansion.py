@@ -121,6 +121,19 @@ def test_chunks_split_a_hot_day_into_exact_files(spark):
     assert max(sizes) <= 7 and sum(sizes) == 1037
 
 
+def test_many_small_chunk_files_are_read_by_few_tasks(spark):
+    out = fresh_dir() + "/small"
+    # Made-up rows: NULL, empty and repeated texts, and one far longer than the reader's buffer; 20 files for each of 10 days.
+    texts = [None, "", "a", "a", 'x"y,\n' * expansion.CHUNK_READ_BUFFER]
+    data = [(texts[i % 4] if i else texts[4], i // 2, dt.date(2024, 6, 1 + i % 10)) for i in range(400)]
+    df = spark.createDataFrame(data, "k string, v int, file_day date")
+    write_daily_chunks(df, out, "file_day", records_per_file=2)
+    assert sum(map(len, files_per_day(out).values())) == 200
+    back = expansion.read_daily_chunks(spark, out, df.drop("file_day").schema)
+    assert Counter(map(tuple, back.collect())) == Counter(data)
+    assert back.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+
+
 def test_numbering_does_not_depend_on_the_buckets(spark, sf001):
     from salesflow.operators.sampling import dense_index, index_ranges
 
