@@ -144,6 +144,21 @@ def test_numbering_does_not_depend_on_the_buckets(spark, sf001):
     assert sorted(numbered.values()) == list(range(len(numbered)))
 
 
+def test_numbering_groups_its_input_once(spark):
+    from salesflow.operators.sampling import index_ranges
+
+    # Made-up rows: repeated ones, NULL and empty texts, and rows without a group, which get no number.
+    rows = [("g", "a"), ("g", "a"), ("g", None), ("g", ""), ("h", None), (None, "a")] + [("h", f"b{i % 40}") for i in range(50)]
+    ranges = index_ranges(spark.createDataFrame(rows, "g string, v string"), ["g"])
+    found = ranges.collect()
+    assert {(r.g, r.v): r.copies for r in found} == {k: n for k, n in Counter(rows).items() if k[0]}
+    for group, total in (("g", 4), ("h", 51)):
+        places = [r.start + i for r in found if r.g == group for i in range(r.copies)]
+        assert sorted(places) == list(range(total)) and {r.group_total for r in found if r.g == group} == {total}
+    plan = ranges._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert "ReusedExchange" in plan
+
+
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_expansion_matches_its_statement_row_for_row(spark, request, folder):
     root = request.getfixturevalue(folder)
